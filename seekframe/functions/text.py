@@ -163,53 +163,55 @@ def term_frequency(toks: Column, term: str) -> Column:
     return F.coalesce(F.size(toks) - F.size(F.array_remove(toks, term)), F.lit(0)).cast("long")
 
 
-def _positions(toks: Column, term: str) -> Column:
-    idx = F.sequence(F.lit(0), F.size(toks) - 1)
-    return F.filter(idx, lambda i: F.element_at(toks, i + 1) == F.lit(term))
+# Position marker for "term not seen yet".
+_UNSEEN = -(1 << 30)
 
 
-def within_slop(toks: Column, terms: Sequence[str], slop: int, in_order: bool = False) -> Column:
+def within_slop(toks: Column, terms: Sequence[str], slop: int | None, in_order: bool = False) -> Column:
     """Some run of ``len(terms) + slop`` consecutive tokens holds every term.
 
-    With ``in_order`` the terms must also appear in query order inside the run.
-    Terms are made distinct first, so each sits at its own position.  Callers
-    should AND this with cheap ``has_token`` tests so that position arrays are
-    only built for candidate rows.
+    With ``in_order`` the terms must also appear in query order inside the
+    run; ``slop=None`` drops the distance limit (in order at any distance).
+    Terms are made distinct, so each sits at its own position.
+
+    One left-to-right ``aggregate`` over the tokens keeps, per term, the
+    latest position seen (or, in order, the latest start of a chain of the
+    terms so far), so a row costs O(tokens x terms).  Filter rows with cheap
+    ``has_token`` tests first.
     """
     terms = list(dict.fromkeys(t.lower() for t in terms))
-    if not terms:
+    k = len(terms)
+    if k == 0:
         return F.lit(False)
-    if len(terms) == 1:
-        return F.array_contains(toks, terms[0])
-    width = len(terms) + slop
-    pos = [_positions(toks, t) for t in terms]
-    if in_order:
-        def chain(k: int, first: Column, prev: Column) -> Column:
-            if k == len(pos):
-                return (prev - first) <= F.lit(width - 1)
-            return F.exists(pos[k], lambda p: (p > prev) & chain(k + 1, first, p))
-
-        return F.exists(pos[0], lambda a: chain(1, a, a))
-    starts = F.flatten(F.array(*pos))
-    return F.exists(
-        starts,
-        lambda s: all_of(F.exists(p, lambda x: (x >= s) & (x <= s + width - 1)) for p in pos),
-    )
+    term_arr = F.array(*[F.lit(t) for t in terms])
+    indexed = F.transform(toks, lambda x, i: F.struct(x.alias("t"), i.alias("i")))
+    init = F.struct(F.lit(False).alias("found"), F.array_repeat(F.lit(_UNSEEN), k).alias("last"))
+
+    def close_enough(i: Column, start: Column) -> Column:
+        ok = start > F.lit(_UNSEEN)
+        if slop is not None:
+            ok = ok & ((i - start) <= F.lit(k + slop - 1))
+        return ok
+
+    def step(acc: Column, e: Column) -> Column:
+        j = (F.array_position(term_arr, e["t"]) - 1).cast("int")
+        if in_order:
+            prev = F.when(j == 0, e["i"]).otherwise(F.get(acc["last"], j - 1))
+            last = F.transform(
+                acc["last"], lambda v, idx: F.when((idx == j) & F.coalesce(prev > F.lit(_UNSEEN), F.lit(False)), prev).otherwise(v)
+            )
+            ok = (j == F.lit(k - 1)) & close_enough(e["i"], F.get(last, k - 1))
+        else:
+            last = F.transform(acc["last"], lambda v, idx: F.when(idx == j, e["i"]).otherwise(v))
+            ok = (j >= 0) & close_enough(e["i"], F.array_min(last))
+        return F.struct((acc["found"] | F.coalesce(ok, F.lit(False))).alias("found"), last.alias("last"))
+
+    return F.aggregate(indexed, init, step, lambda acc: acc["found"])
 
 
 def within_order(toks: Column, terms: Sequence[str]) -> Column:
     """Terms appear in query order at any distance."""
-    terms = list(dict.fromkeys(t.lower() for t in terms))
-    if not terms:
-        return F.lit(False)
-    pos = [_positions(toks, t) for t in terms]
-
-    def chain(k: int, prev: Column) -> Column:
-        if k == len(pos):
-            return F.lit(True)
-        return F.exists(pos[k], lambda p: (p > prev) & chain(k + 1, p))
-
-    return F.exists(pos[0], lambda a: chain(1, a))
+    return within_slop(toks, terms, None, in_order=True)
 
 
 def _java_quote(term: str) -> str:
