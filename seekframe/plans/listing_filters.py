@@ -201,7 +201,7 @@ def filter_refs_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _REFS_SQL = (
-    "CASE WHEN json_valid(extra_categories) AND json_type(extra_categories) = 'ARRAY' "
+    "CASE WHEN (CASE WHEN json_valid(extra_categories) THEN json_type(extra_categories) = 'ARRAY' ELSE false END) "
     "THEN list_transform(list_filter(CAST(json_extract(extra_categories, '$[*].ID') AS DOUBLE[]), lambda x: x IS NOT NULL), "
     "lambda x: CAST(trunc(x) AS BIGINT)) END"
 )

@@ -79,7 +79,7 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, norm(x)) for k, x in sorted(v.items()))
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if hasattr(v, "asDict"):
