@@ -33,3 +33,45 @@ def test_index_job_matches_sql(spark, request, folder, job, sql):
     want = rows_of_duck(duck_for(data_dir), sql)
     assert got == want
     assert len(got) > 0
+
+
+MORE = [
+    (li.listing_index_stats, li.LISTING_STATS_SQL),
+    (li.listing_postings_build, li.LISTING_POSTINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_profile_and_postings_match_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    got = rows_of_spark(job(spark, data_dir))
+    want = rows_of_duck(duck_for(data_dir), sql)
+    assert got == want and got
+
+
+def test_postings_written_sorted_by_term(spark, sf001):
+    df = li.listing_postings_build(spark, sf001)
+    files = df.inputFiles()
+    for f in files:
+        terms = [r.term for r in spark.read.parquet(f).select("term").collect()]
+        assert terms == sorted(terms)
+
+
+def test_backfill_resumes_after_stop(spark, sf001, tmp_path):
+    root = str(tmp_path / "bf")
+    first = li.listing_index_backfill(spark, sf001, page_size=700, max_pages=2, root=root)
+    assert first.count() == 1400
+    resumed = li.listing_index_backfill(spark, sf001, page_size=700, root=root)
+    full = li.listing_index_backfill(spark, sf001, page_size=700, root=str(tmp_path / "full"))
+    assert rows_of_spark(resumed) == rows_of_spark(full)
+    assert rows_of_spark(full) == rows_of_duck(duck_for(sf001), li.LISTING_BACKFILL_SQL)
+
+
+def test_build_twice_gives_same_rows_and_quarantine(spark, sf001, tmp_path):
+    a = li.build_listing_index(spark, sf001, str(tmp_path / "a"))
+    b = li.build_listing_index(spark, sf001, str(tmp_path / "a"))
+    assert a["table"] != b["table"]
+    assert rows_of_spark(spark.read.parquet(a["table"])) == rows_of_spark(spark.read.parquet(b["table"]))
+    q = spark.read.parquet(a["quarantine"]).collect()
+    assert q and all(r.reason for r in q)
