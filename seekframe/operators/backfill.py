@@ -10,10 +10,12 @@ folder named after the cursor it starts from, so
   on restart and is not written twice;
 * a page that does not move the cursor forward stops the job with an error.
 
-Each page is one Spark job: a pushed-down ``key > cursor`` filter and a
-top-k on the key (every partition keeps at most ``page_size`` rows), so a
-page costs a pruned scan, not a sort of the table.  Choose ``page_size`` for
-the cluster: the job count is rows / page_size.
+A page costs two Spark jobs: a top-k over the key column alone finds the
+page's last key (every partition keeps at most ``page_size`` keys), then the
+page is written from a ``cursor < key <= last`` range filter that reaches the
+Parquet scan, so no job sorts the table.  Keys are unique, so a page holds
+exactly ``page_size`` rows except the last.  Choose ``page_size`` for the
+cluster: the job count is rows / page_size.
 """
 
 from __future__ import annotations
@@ -69,12 +71,19 @@ def run_backfill(
         page_dir = _page_dir(table_root, cursor)
         done = _committed_attempt(fs, page_dir)
         if done is None:
+            # The page's last key: a top-k over the key column alone.
+            bound = pending.select(key).orderBy(key).limit(page_size).agg(F.max(key).alias("hi")).first()["hi"]
+            if bound is None:
+                break
+            page = pending.where(F.col(key) <= F.lit(bound))
             done = f"{page_dir}/attempt={uuid.uuid4().hex}"
-            to_rows(pending.orderBy(key).limit(page_size)).write.mode("errorifexists").parquet(done)
-        stats = spark.read.parquet(done).agg(F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        if stats["n"] == 0:
-            break
-        hi = int(stats["hi"])
+            to_rows(page).write.mode("errorifexists").parquet(done)
+            hi = int(bound)
+        else:
+            stats = spark.read.parquet(done).agg(F.max(key).alias("hi")).first()
+            if stats["hi"] is None:
+                break
+            hi = int(stats["hi"])
         if cursor is not None and hi <= cursor:
             raise CursorDidNotAdvance(f"page after {cursor} ends at {hi}")
         cursors.save(index_name, hi)

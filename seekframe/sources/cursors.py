@@ -22,6 +22,8 @@ class CursorLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
+        # Latest save seen per index by this object, so saving needs no read.
+        self._latest: dict[str, tuple[int, dt.datetime]] = {}
 
     def saves(self) -> DataFrame:
         """Every save: the seed's and this log's."""
@@ -58,13 +60,21 @@ class CursorLog:
 
     def current(self, index_name: str) -> int | None:
         row = self._current_row(index_name)
-        return None if row is None else int(row["last_id"])
+        if row is None:
+            return None
+        self._latest[index_name] = (int(row["last_id"]), row["saved_at"])
+        return int(row["last_id"])
 
     def save(self, index_name: str, last_id: int) -> None:
         """Append a save that is strictly later than every earlier one."""
-        prev = self._current_row(index_name)
+        if index_name in self._latest:
+            prev_at = self._latest[index_name][1]
+        else:
+            row = self._current_row(index_name)
+            prev_at = None if row is None else row["saved_at"]
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if prev is not None and prev["saved_at"] is not None and prev["saved_at"] >= now:
-            now = prev["saved_at"] + dt.timedelta(microseconds=1)
+        if prev_at is not None and prev_at >= now:
+            now = prev_at + dt.timedelta(microseconds=1)
         row = self.spark.createDataFrame([(index_name, int(last_id), now)], INDEX_CURSORS)
         row.coalesce(1).write.mode("append").parquet(self.root)
+        self._latest[index_name] = (int(last_id), now)
