@@ -229,3 +229,44 @@ SELECT n AS listings_per_seller, count(*) AS sellers, CAST(sum(stock) AS BIGINT)
 FROM (SELECT seller_id, count(*) AS n, sum(stock) AS stock FROM {VISIBLE_SQL} WHERE seller_id IS NOT NULL GROUP BY seller_id)
 GROUP BY n
 """
+
+
+PIPELINE_TERM = "zubelux"
+PIPELINE_PAGE_SIZE = 10
+
+
+def agg_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A multi-step aggregation over the matches of a term query, paged.
+
+    Matches of 'zubelux' (title or subtitle) -> group by (category, item
+    condition) with listings and mean price -> keep groups of at least two
+    listings -> group by category: conditions, listings and the dearest mean
+    -> sort by listings descending, then category ascending -> page 1 of 10.
+    Each grouping is a shuffle with a map-side combine.
+    """
+    df = with_spaced(visible_listings(spark, data_dir), "title", "subtitle")
+    matches = df.where(tx.match_terms([sp("title"), sp("subtitle")], [PIPELINE_TERM]))
+    steps = (
+        ag.Aggregation()
+        .load(["listing_id", "category_id", "item_condition", "price"])
+        .group_by(["category_id", "item_condition"], rd.count("n"), rd.avg("price", "avg_price"))
+        .filter(F.col("n") >= 2)
+        .group_by(["category_id"], rd.count("conditions"), rd.sum_("n", "listings"), rd.max_("avg_price", "top_avg_price"))
+    )
+    order = [F.col("listings").desc(), F.col("category_id").asc_nulls_first()]
+    return steps.run(matches, page_no=1, size=PIPELINE_PAGE_SIZE, order=order).select(
+        "rank", "category_id", "conditions", "listings", "top_avg_price"
+    )
+
+
+PIPELINE_SQL = f"""
+WITH m AS (
+  SELECT * FROM {VISIBLE_SQL} WHERE coalesce(list_contains({sql_tokens('title')}, 'zubelux'), false)
+     OR coalesce(list_contains({sql_tokens('subtitle')}, 'zubelux'), false)
+),
+g1 AS (SELECT category_id, item_condition, count(*) AS n, avg(price) AS avg_price FROM m GROUP BY ALL HAVING count(*) >= 2),
+g2 AS (SELECT category_id, count(*) AS conditions, CAST(sum(n) AS BIGINT) AS listings, max(avg_price) AS top_avg_price
+       FROM g1 GROUP BY category_id)
+SELECT CAST(row_number() OVER (ORDER BY listings DESC, category_id NULLS FIRST) AS INT) AS rank, *
+FROM g2 ORDER BY listings DESC, category_id NULLS FIRST LIMIT 10
+"""

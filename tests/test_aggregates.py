@@ -127,3 +127,11 @@ def test_quantile_edges(spark):
     assert got == {None: 5.0, 7: 1.0}
     top = {r.g: r.q for r in rd.quantile_exact(df, ["g"], "v", 1.0, "q").collect()}
     assert top == {None: 5.0, 7: 9.0}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_pipeline_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = rows_of_spark(la.agg_pipeline(spark, data_dir))
+    want = rows_of_duck(duck_for(data_dir), la.PIPELINE_SQL)
+    assert got == want and got
