@@ -124,9 +124,20 @@ def hydrate(page_df: DataFrame, source: DataFrame, key: str, rank: str = "rank")
     return source.join(F.broadcast(keys), on=key, how="inner").orderBy(rank)
 
 
+def _referenced(page_df: DataFrame, ids: DataFrame, ref: DataFrame, ref_key: str) -> DataFrame:
+    """Rows of ``ref`` whose key is among a page's referenced ids.
+
+    The page's ids are bounded by the page size, so they are broadcast and the
+    referenced table is filtered in one pass without shuffling it.
+    """
+    wanted = ids.where(F.col("_ref_id").isNotNull()).distinct()
+    return ref.join(F.broadcast(wanted), ref[ref_key] == wanted["_ref_id"], "inner").drop("_ref_id")
+
+
 def attach_one(page_df: DataFrame, ref: DataFrame, fk: str, ref_key: str, ref_cols: Sequence[str], prefix: str = "") -> DataFrame:
-    """Left-join the referenced row of a to-one reference."""
-    r = ref.select(F.col(ref_key).alias("_ref_key"), *[F.col(c).alias(prefix + c) for c in ref_cols])
+    """Left-join the referenced row of a to-one reference to a page."""
+    hits = _referenced(page_df, page_df.select(F.col(fk).alias("_ref_id")), ref, ref_key)
+    r = hits.select(F.col(ref_key).alias("_ref_key"), *[F.col(c).alias(prefix + c) for c in ref_cols])
     return page_df.join(r, page_df[fk] == r["_ref_key"], "left").drop("_ref_key")
 
 
@@ -144,13 +155,13 @@ def attach_many(
     Ids without a referenced row are skipped; a NULL or empty list gives NULL.
     """
     exploded = page_df.select(key, F.posexplode(ids_col).alias("_pos", "_ref_id"))
-    r = ref.select(F.col(ref_key).alias("_ref_id"), F.col(value_col).alias("_val"))
+    hits = _referenced(page_df, exploded.select("_ref_id"), ref, ref_key)
+    r = hits.select(F.col(ref_key).alias("_ref_id"), F.col(value_col).alias("_val"))
     matched = exploded.join(r, on="_ref_id", how="inner")
     collected = matched.groupBy(key).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_val"))), lambda x: x["_val"]).alias(out)
     )
     has_ids = page_df.select(key, (F.coalesce(F.size(ids_col), F.lit(0)) > 0).alias("_has"))
     res = page_df.join(collected, on=key, how="left").join(has_ids, on=key, how="left")
-    return res.withColumn(
-        out, F.when(F.col("_has"), F.coalesce(F.col(out), F.array().cast(f"array<{ref.schema[value_col].dataType.simpleString()}>")))
-    ).drop("_has")
+    empty = F.array().cast(f"array<{ref.schema[value_col].dataType.simpleString()}>")
+    return res.withColumn(out, F.when(F.col("_has"), F.coalesce(F.col(out), empty))).drop("_has")

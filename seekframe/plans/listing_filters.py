@@ -236,10 +236,12 @@ LIVE_LISTINGS_SQL = "SELECT listing_id FROM listings WHERE fake_delete = 0"
 def filter_in_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible listings restricted to the keys that have change events.
 
-    The key set is a semi join: Spark broadcasts it when the runtime size
-    allows and shuffles both sides otherwise.
+    The keys are made distinct first (a map-side combined aggregation, so a
+    listing with a large share of all events collapses to one row per
+    partition), then applied as a semi join that Spark broadcasts when the
+    run-time size allows and shuffles otherwise.
     """
-    keys = read_table(spark, data_dir, "listing_changes").select("listing_id")
+    keys = read_table(spark, data_dir, "listing_changes").select("listing_id").distinct()
     return _ids(visible_listings(spark, data_dir).join(keys, "listing_id", "left_semi"))
 
 

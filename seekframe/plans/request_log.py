@@ -35,9 +35,8 @@ def search_request_top_queries(spark: SparkSession, data_dir: str, k: int = TOP_
     """
     reqs = read_table(spark, data_dir, "search_requests").dropDuplicates(["request_id"])
     q = reqs.select(normalised_query().alias("query"), "request_id", "session_id").where(F.col("query") != F.lit(""))
-    counts = q.groupBy("query").agg(
-        F.count_distinct("request_id").alias("requests"), F.count_distinct("session_id").alias("sessions")
-    )
+    # Requests are unique after the de-duplication, so a plain count counts them.
+    counts = q.groupBy("query").agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("session_id").alias("sessions"))
     return search.top(counts, [F.col("requests").desc(), F.col("query").asc()], k).select(
         "rank", "query", "requests", "sessions"
     )
