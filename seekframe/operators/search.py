@@ -34,12 +34,20 @@ def order_by(field: str | None, desc: bool, key: str) -> list[Column]:
 
 
 def check_sort_field(df: DataFrame, field: str | None, sortable: Sequence[str] | None = None) -> None:
-    """Reject a sort on a field the table lacks or does not allow sorting by."""
+    """Reject a sort on a field the table lacks or does not allow sorting by.
+
+    Without an explicit list, the column metadata written by
+    :func:`seekframe.spec.project` decides.
+    """
     if field is None:
         return
     if field not in df.columns:
         raise ValueError(f"unknown sort field {field!r}")
-    if sortable is not None and field not in sortable:
+    if sortable is None:
+        meta = df.schema[field].metadata
+        if meta and not meta.get("sortable", False):
+            raise ValueError(f"field {field!r} is not sortable")
+    elif field not in sortable:
         raise ValueError(f"field {field!r} is not sortable")
 
 

@@ -75,3 +75,29 @@ def test_build_twice_gives_same_rows_and_quarantine(spark, sf001, tmp_path):
     assert rows_of_spark(spark.read.parquet(a["table"])) == rows_of_spark(spark.read.parquet(b["table"]))
     q = spark.read.parquet(a["quarantine"]).collect()
     assert q and all(r.reason for r in q)
+
+
+def test_index_spec_metadata_survives_storage(spark, sf001, tmp_path):
+    from seekframe import spec
+    from seekframe.operators import search
+
+    paths = li.build_listing_index(spark, sf001, str(tmp_path / "m"))
+    table = spark.read.parquet(paths["table"])
+    assert spec.field_options(table, "title")["kind"] == "TEXT"
+    assert spec.field_options(table, "pickup")["kind"] == "GEO"
+    search.check_sort_field(table, "price")
+    with pytest.raises(ValueError):
+        search.check_sort_field(table, "subtitle")
+    with pytest.raises(ValueError):
+        search.check_sort_field(table, "no_such_field")
+    with pytest.raises(ValueError):
+        spec.check_field(spec.LISTING_INDEX, "lang", kinds=[spec.TAG])
+    assert spec.check_field(spec.LISTING_INDEX, "price", kinds=[spec.NUMERIC], sort=True).sortable
+
+
+def test_unindexed_soft_delete_leaves_the_table(spark):
+    from seekframe import spec
+
+    s = spec.IndexSpec("t", "id", (spec.Field("v", spec.NUMERIC),), soft_delete="gone", soft_delete_indexed=False)
+    df = spark.createDataFrame([(1, 5, False), (2, 6, True), (3, 7, None)], "id long, v long, gone boolean")
+    assert sorted(r.id for r in spec.project(df, s).collect()) == [1, 3]
