@@ -111,6 +111,23 @@ def all_of(conds: Iterable[Column]) -> Column:
     return out
 
 
+def remove_stop_words(toks: Column, stop_words: Sequence[str]) -> Column:
+    """A token array without the index's stop words (compared exactly).
+
+    Applied at match time rather than when the table is built, so a query
+    can opt out of stop words without a rebuild.
+    """
+    if not stop_words:
+        return toks
+    return F.filter(toks, lambda t: ~t.isin(list(stop_words)))
+
+
+def query_without_stop_words(text: str | None, stop_words: Sequence[str]) -> list[str]:
+    """Query terms left after removing stop words; none left matches nothing."""
+    stops = set(stop_words)
+    return [t for t in query_terms(text) if t not in stops]
+
+
 def match_terms(fields: Sequence[Column], terms: Sequence[str]) -> Column:
     """Every term is a token of some field (not necessarily the same one).
 

@@ -146,18 +146,15 @@ SELECT DISTINCT a.listing_id FROM t a JOIN t b
 """
 
 
-def without_stop_words(terms: list[str], stop_words=STOP_WORDS) -> list[str]:
-    stops = set(stop_words)
-    return [t for t in terms if t not in stops]
-
-
 def text_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term query with the index's stop words removed from query and documents.
 
     Stop words are removed at match time, so a query can opt out of them
     without rebuilding anything.  A query left with no term matches nothing.
+    Since every remaining query term is a non-stop word, a document token
+    equal to it is a non-stop token, so the documents need no rewriting.
     """
-    terms = without_stop_words(tx.query_terms(STOP_QUERY))
+    terms = tx.query_without_stop_words(STOP_QUERY, STOP_WORDS)
     df = with_spaced(visible_listings(spark, data_dir), "title", "subtitle")
     return _ids(df.where(tx.match_terms([sp("title"), sp("subtitle")], terms)))
 

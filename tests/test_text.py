@@ -148,3 +148,11 @@ def test_wildcard_forms(spark):
     assert ids("*iyan") == {2, 5}
     assert ids("iliya*") == {2, 4, 5}
     assert ids("*liya*") == {2, 4, 5}
+
+
+def test_stop_words_both_sides(spark):
+    df = spark.createDataFrame([(1, "the tor zubelux"), (2, "tor the")], "id long, t string")
+    got = {r.id: r.k for r in df.select("id", tx.remove_stop_words(tx.tokens("t"), lt.STOP_WORDS).alias("k")).collect()}
+    assert got == {1: ["zubelux"], 2: []}
+    assert tx.query_without_stop_words("The and TOR", lt.STOP_WORDS) == []
+    assert tx.query_without_stop_words(lt.STOP_QUERY, lt.STOP_WORDS) == ["zubelux", "bribri"]
