@@ -101,3 +101,11 @@ def test_unindexed_soft_delete_leaves_the_table(spark):
     s = spec.IndexSpec("t", "id", (spec.Field("v", spec.NUMERIC),), soft_delete="gone", soft_delete_indexed=False)
     df = spark.createDataFrame([(1, 5, False), (2, 6, True), (3, 7, None)], "id long, v long, gone boolean")
     assert sorted(r.id for r in spec.project(df, s).collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_drift_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = rows_of_spark(li.listing_index_drift(spark, data_dir))
+    want = rows_of_duck(duck_for(data_dir), li.LISTING_DRIFT_SQL)
+    assert got == want and got
