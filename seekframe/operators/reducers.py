@@ -88,24 +88,56 @@ def quantile_approx(c: Column | str, q: float, alias: str, accuracy: int = 10000
     return F.percentile_approx(_col(c), q, accuracy).alias(alias)
 
 
-def quantile_exact(df: DataFrame, keys: Sequence[str], value: str, q: float, alias: str) -> DataFrame:
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def quantile_exact(
+    df: DataFrame, keys: Sequence[str], value: str, q: float, alias: str, partitions: int | None = None
+) -> DataFrame:
     """Discrete quantile per group: the smallest ``v`` with at least ``q`` of
     the group's non-NULL values ``<= v`` (the median of 10, 20, 30, 40 is 20).
 
-    Values are first counted per (group, value) with a map-side combine, so a
-    group's window sees each distinct value once, not each row.  Rows are
-    then range-ordered inside the group and the first value whose running
-    count reaches ``ceil(q * n)`` is kept.
+    Exact, and safe for a group that holds a large share of all rows:
+
+    1. values are counted per (group, value) with a map-side combine;
+    2. the counts are range-partitioned on (group, value), which splits a
+       large group over many partitions in value order;
+    3. running counts are taken inside each (partition, group) slice, whose
+       size is bounded by the partition size, and each slice is offset by
+       the totals of the same group's earlier partitions (a table with at
+       most one row per partition and group);
+    4. the answer is the smallest value whose running count reaches
+       ``ceil(q * n)``, a map-side combined minimum per group.
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError("q must be within [0, 1]")
     keys = list(keys)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counted.repartitionByRange(n_parts, *keys, value).withColumn("_pid", F.spark_partition_id())
+    slice_w = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_cum", F.sum("_n").over(slice_w))
+    totals = ranged.groupBy("_pid", *keys).agg(F.sum("_n").alias("_slice"))
     by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counted.withColumn("_cum", F.sum("_n").over(running)).withColumn("_total", F.sum("_n").over(by_group))
+    offsets = totals.select(
+        "_pid",
+        *keys,
+        F.coalesce(
+            F.sum("_slice").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+        F.sum("_slice").over(by_group).alias("_total"),
+    )
+    on = _null_safe_on(local, offsets, ["_pid", *keys])
+    joined = local.join(offsets, on, "inner").select(
+        *[local[k] for k in keys], local[value], (local["_cum"] + offsets["_off"]).alias("_cum"), offsets["_total"]
+    )
     target = F.greatest(F.ceil(F.col("_total") * F.lit(q)), F.lit(1))
-    return cum.groupBy(*keys).agg(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(alias))
+    return joined.groupBy(*keys).agg(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(alias))
 
 
 def random_sample(df: DataFrame, keys: Sequence[str], value: str, alias: str, size: int = 1, seed: int = 0) -> DataFrame:

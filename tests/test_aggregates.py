@@ -135,3 +135,20 @@ def test_pipeline_matches_sql(spark, request, folder):
     got = rows_of_spark(la.agg_pipeline(spark, data_dir))
     want = rows_of_duck(duck_for(data_dir), la.PIPELINE_SQL)
     assert got == want and got
+
+
+def test_exact_quantile_hot_group_over_many_partitions(spark):
+    import random
+
+    rnd = random.Random(7)
+    # A made-up hot group holding most rows, with repeated and NULL values.
+    rows = [(1 if rnd.random() < 0.7 else rnd.choice([2, 3, None]), rnd.choice([None, *range(50)])) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g long, v long")
+    for q in (0.0, 0.1, 0.5, 0.9, 1.0):
+        got = {r.g: r.x for r in rd.quantile_exact(df, ["g"], "v", q, "x", partitions=7).collect()}
+        want = {}
+        for g in {r[0] for r in rows}:
+            vs = sorted(v for gg, v in rows if gg == g and v is not None)
+            if vs:
+                want[g] = vs[max(math.ceil(q * len(vs)), 1) - 1]
+        assert got == want, q
