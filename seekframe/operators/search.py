@@ -122,14 +122,28 @@ def first(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(1)
 
 
-def hydrate(page_df: DataFrame, source: DataFrame, key: str, rank: str = "rank") -> DataFrame:
-    """Full source rows of a page's keys, in page order.
-
-    The page is small by construction (at most its size), so it is broadcast
-    and the source is scanned once with a hash lookup per row.
+def hydrate(page_df: DataFrame, source: DataFrame, key: str, rank: str = "rank", max_rows: int = 10_000) -> DataFrame:
+    """Full source rows of a page's keys, in page order (late materialisation).
+
+    A page is small by construction, and its size is checked here: at most
+    ``max_rows`` (key, rank) pairs are fetched to the driver.  Its keys then
+    become an ``IN`` filter that reaches the Parquet scan, so on a table laid
+    out by key only the row groups holding those keys are read, instead of
+    scanning the whole source a second time; the pairs are broadcast back to
+    restore the page order.
     """
-    keys = page_df.select(key, rank)
-    return source.join(F.broadcast(keys), on=key, how="inner").orderBy(rank)
+    pairs = page_df.select(key, rank).limit(max_rows + 1).collect()
+    if len(pairs) > max_rows:
+        raise ValueError(f"a page to hydrate holds more than {max_rows} rows")
+    spark = source.sparkSession
+    key_type = page_df.schema[key].dataType
+    rank_type = page_df.schema[rank].dataType
+    from pyspark.sql.types import StructField, StructType
+
+    small = spark.createDataFrame([tuple(r) for r in pairs], StructType([StructField(key, key_type), StructField(rank, rank_type)]))
+    ids = [r[0] for r in pairs if r[0] is not None]
+    rows = source.where(F.col(key).isin(ids)) if ids else source.limit(0)
+    return rows.join(F.broadcast(small), on=key, how="inner").orderBy(rank)
 
 
 def _referenced(page_df: DataFrame, ids: DataFrame, ref: DataFrame, ref_key: str) -> DataFrame:

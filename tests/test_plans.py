@@ -126,3 +126,9 @@ def test_text_forms_small_rows(spark):
     assert toks[3] is None and toks[4] == [] and toks[1] == ["red", "bolt,", "big"]
     hl = {r.id: r.h for r in df.select("id", tx.highlight("t", ["red"]).alias("h")).collect()}
     assert hl[1] == "<b>Red</b>  Bolt,\tbig" and hl[5] == "BOLT <b>red</b>"
+
+
+def test_hydration_pushes_page_keys_to_the_scan(spark, sf001):
+    plan = plan_of(lres.search_hydrate(spark, sf001))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert any("In(listing_id" in line for line in scans), scans
