@@ -22,7 +22,6 @@ sub-second digits and for search-table columns already cut to whole seconds.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -315,7 +314,3 @@ def compose(*, ored_numeric: Sequence[Column] = (), anded: Sequence[Column] = ()
         parts.append(any_of(ored_numeric))
     parts.extend(anded)
     return all_of(parts)
-
-
-def finite(x: float) -> bool:
-    return not (math.isnan(x) or math.isinf(x))

@@ -12,7 +12,6 @@ subquery (a single struct), so scoring the matches needs no join.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -89,7 +88,3 @@ def explain(
 def rank_score(score: Column, digits: int = 9) -> Column:
     """Score rounded for ordering, so sums taken in another order still tie."""
     return F.round(score, digits)
-
-
-def natural_log(x: float) -> float:
-    return math.log(x)
