@@ -46,6 +46,16 @@ def _committed_attempt(fs: FileSystem, page_dir: str) -> str | None:
     return None
 
 
+def _attempt_bound(path: str) -> int:
+    """The last source key a committed page covers, from its folder name.
+
+    The bound is kept in the name because ``to_rows`` may drop source rows
+    (a table that leaves out soft-deleted rows), so the page's own rows can
+    end below it, or be empty.
+    """
+    return int(path.rsplit("/", 1)[1].split("=", 1)[1].split("-", 1)[0])
+
+
 def run_backfill(
     source: DataFrame,
     key: str,
@@ -76,14 +86,9 @@ def run_backfill(
             if bound is None:
                 break
             page = pending.where(F.col(key) <= F.lit(bound))
-            done = f"{page_dir}/attempt={uuid.uuid4().hex}"
+            done = f"{page_dir}/attempt={int(bound)}-{uuid.uuid4().hex}"
             to_rows(page).write.mode("errorifexists").parquet(done)
-            hi = int(bound)
-        else:
-            stats = spark.read.parquet(done).agg(F.max(key).alias("hi")).first()
-            if stats["hi"] is None:
-                break
-            hi = int(stats["hi"])
+        hi = _attempt_bound(done)
         if cursor is not None and hi <= cursor:
             raise CursorDidNotAdvance(f"page after {cursor} ends at {hi}")
         cursors.save(index_name, hi)

@@ -109,3 +109,13 @@ def test_drift_matches_sql(spark, request, folder):
     got = rows_of_spark(li.listing_index_drift(spark, data_dir))
     want = rows_of_duck(duck_for(data_dir), li.LISTING_DRIFT_SQL)
     assert got == want and got
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_member_backfill_matches_sql_and_resumes(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    want = rows_of_duck(duck_for(data_dir), mi.MEMBER_ADDRESS_BACKFILL_SQL)
+    root = str(tmp_path / "mb")
+    mi.member_address_index_backfill(spark, data_dir, page_size=97, max_pages=1, root=root)
+    got = mi.member_address_index_backfill(spark, data_dir, page_size=97, root=root)
+    assert rows_of_spark(got) == want and want
