@@ -119,3 +119,41 @@ def test_member_backfill_matches_sql_and_resumes(spark, request, folder, tmp_pat
     mi.member_address_index_backfill(spark, data_dir, page_size=97, max_pages=1, root=root)
     got = mi.member_address_index_backfill(spark, data_dir, page_size=97, root=root)
     assert rows_of_spark(got) == want and want
+
+
+def test_build_resets_the_backfill_cursor(spark, sf001, tmp_path):
+    from seekframe.sources.cursors import CursorLog
+    from seekframe.sources.tables import read_table
+
+    paths = li.build_listing_index(spark, sf001, str(tmp_path / "c"))
+    log = CursorLog(spark, paths["cursors"], seed=read_table(spark, sf001, "index_cursors"))
+    top = spark.read.parquet(paths["table"]).agg({"listing_id": "max"}).first()[0]
+    assert log.current("listings") == top
+    # Other indexes keep their own cursors.
+    assert log.current("member_addresses") == 231
+
+
+def test_backfill_stops_when_a_page_does_not_advance(spark, tmp_path):
+    from seekframe.operators import backfill as bf
+    from seekframe.sources.cursors import CursorLog
+
+    src = spark.createDataFrame([(i,) for i in range(1, 11)], "id long")
+    log = CursorLog(spark, str(tmp_path / "cur"))
+    log.save("t", 5)
+    table_root = str(tmp_path / "tbl")
+    # A committed page left behind for cursor 5 that claims to end at 4.
+    spark.createDataFrame([(4,)], "id long").write.parquet(f"{table_root}/after=5/attempt=4-stale")
+    with pytest.raises(bf.CursorDidNotAdvance):
+        bf.run_backfill(src, "id", lambda df: df, table_root, log, "t", page_size=3)
+
+
+def test_backfill_pages_in_key_order(spark, tmp_path):
+    from seekframe.operators import backfill as bf
+    from seekframe.sources.cursors import CursorLog
+
+    src = spark.createDataFrame([(i,) for i in (9, 3, 7, 1, 5, 11, 2)], "id long")
+    log = CursorLog(spark, str(tmp_path / "cur"))
+    assert bf.run_backfill(src, "id", lambda df: df, str(tmp_path / "tbl"), log, "t", page_size=3) == 3
+    assert log.current("t") == 11
+    assert sorted(r.id for r in bf.read_pages(spark, str(tmp_path / "tbl")).collect()) == [1, 2, 3, 5, 7, 9, 11]
+    assert sorted(n for n in __import__("os").listdir(tmp_path / "tbl")) == ["after=3", "after=9", "after=start"]
