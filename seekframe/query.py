@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -297,4 +297,5 @@ def count(table: DataFrame, q: SearchQuery) -> DataFrame:
 
 
 def ids(table: DataFrame, q: SearchQuery, page: int | None = 1, size: int | None = 20) -> DataFrame:
-    return search(table, q.return_fields(), page, size).select("rank", q.spec.key)
+    """Only the ranked keys of one page (the query object is left unchanged)."""
+    return search(table, replace(q, _return=[]), page, size).select("rank", q.spec.key)
