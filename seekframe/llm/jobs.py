@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seekframe.llm import bpe, decontaminate, jaccard, tokenfile
+from seekframe.llm import bpe, decontaminate, jaccard, suffixes, tokenfile
 from seekframe.llm.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -47,3 +47,10 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of 0.9 or more over three-word shingles."""
     return jaccard.similar_documents(read_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every byte inside a 100-byte string
+    that also starts earlier is removed."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return suffixes.without_repeats(docs).select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.bytes", 256).alias("kept_sha256"))
