@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seekframe.llm import bpe, decontaminate, jaccard, suffixes, tokenfile
+from seekframe.llm import bpe, decontaminate, jaccard, quality, suffixes, tokenfile
 from seekframe.llm.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -54,3 +54,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     that also starts earlier is removed."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return suffixes.without_repeats(docs).select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.bytes", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and whether it is worth keeping: well-formed and not abusive."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.judge(docs, read_table(spark, data_dir, "labels")).select("doc_id", "judged.score", "judged.keep")
