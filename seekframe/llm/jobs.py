@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seekframe.llm import bpe, decontaminate, jaccard, quality, suffixes, tokenfile
+from seekframe.llm import bpe, decontaminate, html, jaccard, quality, suffixes, tokenfile, topk
 from seekframe.llm.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -60,3 +60,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and whether it is worth keeping: well-formed and not abusive."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return quality.judge(docs, read_table(spark, data_dir, "labels")).select("doc_id", "judged.score", "judged.keep")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth id, among all others."""
+    return topk.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
