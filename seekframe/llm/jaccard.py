@@ -14,8 +14,11 @@ Documents are points in the metric space of Jaccard distance.  The join
    enough to the pivot are linked through it, and any other linked pair shares
    one of the rarest elements of those differences; these form the next
    regions, recursively;
-4. compares the members of each region by their differences from the pivot and
-   returns a spanning forest of the links, never all pairs.
+4. drops members that cannot link to any other of their region: the parities
+   of shingle counts, a few hundred bytes a document, differ in no more places
+   than the sets do;
+5. compares the rest by their differences from the pivot and returns a spanning
+   forest of the links, never all pairs.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -37,6 +40,10 @@ from seekframe.llm.tables import saved
 SEPARATOR = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 #: Shingles are counted in so many cells (a power of two) to tell common ones from rare ones.
 CELL_BITS = 18
+#: Parities kept of each document.
+PARITIES = 2048
+#: Members that one task compares at once.
+REGION_MEMBERS = 10_000
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -92,10 +99,27 @@ def rarest(shingles: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
     return shingles[np.lexsort((shingles, common))[:n]]
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (PARITIES - 1), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def possible_members(table: pa.Table, percent: int) -> pa.Table:
+    """Members of a region that may link to another one, by sizes and parities."""
+    size = np.asarray(table.column("n"))
+    bits = np.stack([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("parities")])
+    maybe = np.zeros(len(size), bool)
+    for i in range(len(size)):
+        apart = np.maximum(np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64), np.abs(size - size[i]))
+        near = apart * (100 + percent) <= (100 - percent) * (size + size[i])
+        maybe[i] = near.sum() > 1
+    return table.select(["pivot", "doc"]).filter(pa.array(maybe))
+
+
 def region_links(table: pa.Table, percent: int) -> pa.Table:
     """Spanning forest of the links among the documents of one region."""
     keys, sets = table.column("doc").combine_chunks(), [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
-    pivot = sets[np.flatnonzero(np.asarray(table.column("is_pivot")))[0]]
+    pivot = sets[int(np.argmax(np.asarray(table.column("is_pivot"))))]  # or the first, if the pivot itself is gone
     apart = [np.setxor1d(x, pivot, assume_unique=True) for x in sets]
     size, far = np.array([len(x) for x in sets]), np.array([len(x) for x in apart])
     element = np.unique(np.concatenate(apart), return_inverse=True)[1]
@@ -134,12 +158,12 @@ def similar_documents(
     counts = context.broadcast(count_shingles(texts, width))
     schema = T.StructType([
         T.StructField("doc", kind), T.StructField("n", T.LongType()), T.StructField("same", T.BinaryType()),
-        T.StructField("common", T.LongType()), T.StructField("rare", T.ArrayType(T.LongType())),
+        T.StructField("common", T.LongType()), T.StructField("rare", T.ArrayType(T.LongType())), T.StructField("parities", T.BinaryType()),
     ])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, same, common, rare = [], [], [], []
+            n, same, common, rare, odd = [], [], [], [], []
             for found in shingle_sets(batch.column(1), width):
                 # |x - y| <= (1 - s) |x| for a linked y, so x and y share one of so many
                 first = rarest(found, counts.value, len(found) * (100 - percent) // 100 + 1) if len(found) else found
@@ -148,21 +172,25 @@ def similar_documents(
                 same.append(np.array([(found * places).sum(), bytehash.mix(found).sum()], np.uint64).tobytes() if len(found) else None)
                 common.append(int(counts.value[cells(first[:1])][0]) if len(found) else 0)
                 rare.append(first.view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(common, pa.int64()), pa.array(rare, pa.list_(pa.int64()))], schema.names)
+                odd.append(parities(found))
+            columns = [pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(common, pa.int64()), pa.array(rare, pa.list_(pa.int64())), pa.array(odd, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], schema.names)
 
     described = saved(texts.mapInArrow(describe, schema), "shingles")
     classes = described.where("n > 0").groupBy("same").agg(F.min("doc").alias("doc"))
     entries = described.join(classes.select("doc"), "doc").select("doc", "n", "common", F.explode("rare").alias("shingle"))
+    edge, pair = (T.StructType([T.StructField(a, kind), T.StructField(b, kind)]) for a, b in (("a", "b"), ("pivot", "doc")))
     links = []
     while True:
         pivots = entries.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct(-F.col("common"), "doc"))["doc"].alias("pivot")).where("members > 1")
         regions = saved(entries.join(pivots, "shingle").select("pivot", "doc", "n", "common").distinct(), "regions")
         load = regions.groupBy("pivot").agg(F.sum("n").alias("load"), F.count("*").alias("members"))
-        large = load.where((F.col("load") > region_shingles) & (F.col("members") > 2)).select("pivot")
-        sets = sets_of(texts, regions, width)
-        members = regions.join(large, "pivot", "left_anti").join(sets, "doc").select("pivot", "doc", (F.col("pivot") == F.col("doc")).alias("is_pivot"), "shingles")
-        edge = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
-        links.append(members.groupBy("pivot").applyInArrow(lambda table: region_links(table, percent), edge))
+        large = load.where(((F.col("load") > region_shingles) | (F.col("members") > REGION_MEMBERS)) & (F.col("members") > 2)).select("pivot")
+        known = regions.join(large, "pivot", "left_anti").join(described.select("doc", "parities"), "doc").select("pivot", "doc", "n", "parities")
+        members = saved(known.groupBy("pivot").applyInArrow(lambda table: possible_members(table, percent), pair), "regions")
+        sets = sets_of(texts, members.union(regions.join(large, "pivot").select("pivot", "doc")), width)
+        compared = members.join(sets, "doc").select("pivot", "doc", (F.col("pivot") == F.col("doc")).alias("is_pivot"), "shingles")
+        links.append(compared.groupBy("pivot").applyInArrow(lambda table: region_links(table, percent), edge))
         if large.isEmpty():
             break
         parted = saved(part_regions(regions.join(large, "pivot"), sets, counts, percent), "regions")
