@@ -40,7 +40,7 @@ from seekframe.llm.tables import saved
 SEPARATOR = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 #: Shingles are counted in so many cells (a power of two) to tell common ones from rare ones.
 CELL_BITS = 18
-#: Parities kept of each document.
+#: Parities kept of each document at least; of long ones about two for each shingle.
 PARITIES = 2048
 #: Members that one task compares at once.
 REGION_MEMBERS = 10_000
@@ -100,19 +100,27 @@ def rarest(shingles: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
 
 
 def parities(shingles: np.ndarray) -> bytes:
-    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (PARITIES - 1), minlength=PARITIES) & 1
+    """For each cell of a power of two, whether it holds an odd number of shingles."""
+    size = max(PARITIES, 1 << (2 * len(shingles)).bit_length())
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
 def possible_members(table: pa.Table, percent: int) -> pa.Table:
     """Members of a region that may link to another one, by sizes and parities."""
     size = np.asarray(table.column("n"))
-    bits = np.stack([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("parities")])
-    maybe = np.zeros(len(size), bool)
-    for i in range(len(size)):
-        apart = np.maximum(np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64), np.abs(size - size[i]))
-        near = apart * (100 + percent) <= (100 - percent) * (size + size[i])
-        maybe[i] = near.sum() > 1
+    held = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("parities")]
+    words, maybe = np.array([len(x) for x in held]), np.zeros(len(size), bool)
+    for level in np.unique(words).tolist():
+        at = np.flatnonzero(words >= level)
+        # halves of a larger table, added up, are the smaller table
+        bits = np.stack([np.bitwise_xor.reduce(held[i].reshape(-1, level), axis=0) for i in at.tolist()])
+        for place in np.flatnonzero(words[at] == level).tolist():
+            i = at[place]
+            apart = np.maximum(np.bitwise_count(bits ^ bits[place]).sum(axis=1, dtype=np.int64), np.abs(size[at] - size[i]))
+            near = at[apart * (100 + percent) <= (100 - percent) * (size[at] + size[i])]
+            if len(near) > 1:
+                maybe[near] = True
     return table.select(["pivot", "doc"]).filter(pa.array(maybe))
 
 
