@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seekframe.sources.storage import write_once
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -119,7 +121,8 @@ def quantile_exact(
     keys = list(keys)
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counted.repartitionByRange(n_parts, *keys, value).withColumn("_pid", F.spark_partition_id())
+    # Stored, since range boundaries may differ each time they are computed.
+    ranged = write_once(counted.repartitionByRange(n_parts, *keys, value).withColumn("_pid", F.spark_partition_id()), "quantile_counts")
     slice_w = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_cum", F.sum("_n").over(slice_w))
     totals = ranged.groupBy("_pid", *keys).agg(F.sum("_n").alias("_slice"))

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seekframe.sources.storage import write_once
+
 # Bits of monotonically_increasing_id() that hold the row index in a partition.
 _ROW_BITS = 33
 
@@ -82,10 +84,11 @@ def top(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Rank every row of ``df`` in ``order`` (1, 2, ...) without a single-task window.
 
-    Rows are range-partitioned on the order (a fixed partition count, so the
-    partition numbering is stable), sorted inside each partition and numbered
-    by ``monotonically_increasing_id``.  The row count of each partition gives
-    the rank offset of the next one; that table has one row per partition.
+    Rows are range-partitioned on the order, sorted inside each partition and
+    numbered by ``monotonically_increasing_id``.  The row count of each
+    partition gives the rank offset of the next one; that table has one row per
+    partition.  Range boundaries come from a sample and may differ each time
+    they are computed, so the numbered rows are stored before they are counted.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -95,6 +98,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank", partiti
     numbered = numbered.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS)).withColumn(
         "_row", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )
+    numbered = write_once(numbered, "ranked_rows")
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -122,28 +126,13 @@ def first(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(1)
 
 
-def hydrate(page_df: DataFrame, source: DataFrame, key: str, rank: str = "rank", max_rows: int = 10_000) -> DataFrame:
+def hydrate(page_df: DataFrame, source: DataFrame, key: str, rank: str = "rank") -> DataFrame:
     """Full source rows of a page's keys, in page order (late materialisation).
 
-    A page is small by construction, and its size is checked here: at most
-    ``max_rows`` (key, rank) pairs are fetched to the driver.  Its keys then
-    become an ``IN`` filter that reaches the Parquet scan, so on a table laid
-    out by key only the row groups holding those keys are read, instead of
-    scanning the whole source a second time; the pairs are broadcast back to
-    restore the page order.
+    A lazy join on the key for a page of any size: Spark broadcasts a small
+    page at run time, so the source is scanned once and not shuffled.
     """
-    pairs = page_df.select(key, rank).limit(max_rows + 1).collect()
-    if len(pairs) > max_rows:
-        raise ValueError(f"a page to hydrate holds more than {max_rows} rows")
-    spark = source.sparkSession
-    key_type = page_df.schema[key].dataType
-    rank_type = page_df.schema[rank].dataType
-    from pyspark.sql.types import StructField, StructType
-
-    small = spark.createDataFrame([tuple(r) for r in pairs], StructType([StructField(key, key_type), StructField(rank, rank_type)]))
-    ids = [r[0] for r in pairs if r[0] is not None]
-    rows = source.where(F.col(key).isin(ids)) if ids else source.limit(0)
-    return rows.join(F.broadcast(small), on=key, how="inner").orderBy(rank)
+    return source.join(page_df.select(key, rank), on=key, how="inner").orderBy(rank)
 
 
 def _referenced(page_df: DataFrame, ids: DataFrame, ref: DataFrame, ref_key: str) -> DataFrame:

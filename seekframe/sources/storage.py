@@ -66,6 +66,14 @@ class FileSystem:
         return self.exists(f"{p.rstrip('/')}/_SUCCESS")
 
 
+def write_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, so that every
+    reader sees the same rows and none computes them again."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def versions(spark: SparkSession, root: str) -> list[int]:
     fs = FileSystem(spark)
     out = []

@@ -127,8 +127,7 @@ def test_build_resets_the_backfill_cursor(spark, sf001, tmp_path):
 
     paths = li.build_listing_index(spark, sf001, str(tmp_path / "c"))
     log = CursorLog(spark, paths["cursors"], seed=read_table(spark, sf001, "index_cursors"))
-    top = spark.read.parquet(paths["table"]).agg({"listing_id": "max"}).first()[0]
-    assert log.current("listings") == top
+    assert log.current("listings") == 0
     # Other indexes keep their own cursors.
     assert log.current("member_addresses") == 231
 

@@ -128,7 +128,40 @@ def test_text_forms_small_rows(spark):
     assert hl[1] == "<b>Red</b>  Bolt,\tbig" and hl[5] == "BOLT <b>red</b>"
 
 
-def test_hydration_pushes_page_keys_to_the_scan(spark, sf001):
-    plan = plan_of(lres.search_hydrate(spark, sf001))
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert any("In(listing_id" in line for line in scans), scans
+def test_hydration_of_a_large_page(spark):
+    from seekframe.operators import search
+
+    source = spark.range(30_000).withColumn("wide", F.repeat(F.lit("x"), F.lit(20)))
+    page = source.where("id < 12000").select("id", (12_000 - F.col("id")).alias("rank"))
+    got = search.hydrate(page, source, "id").select("id").collect()
+    assert [r.id for r in got] == list(range(11_999, -1, -1))
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_and_quantiles_of_many_rows_with_payload(spark, tmp_path, reuse):
+    from seekframe.operators import reducers, search
+
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        rows = spark.range(500_000).select("id", F.hash("id").alias("v"), F.concat(F.lit("row "), "id").alias("payload"))
+        search.rank_all(rows, search.order_by("v", False, "id")).write.parquet(str(tmp_path / "ranked"))
+        ranked = spark.read.parquet(str(tmp_path / "ranked"))
+        assert tuple(ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()) == (500_000, 1, 500_000)
+        want = rows.orderBy("v", "id").limit(250_000).agg(F.max("v")).first()[0]
+        assert ranked.where("rank = 250000").first().v == want
+        assert reducers.quantile_exact(rows, [], "v", 0.5, "median").first().median == want
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_stored_values_are_exact_in_any_time_zone(spark):
+    from seekframe.functions import convert, refs
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("""SELECT TIMESTAMP_NTZ'2024-03-10 02:30:15.75' AS t, '[{"ID":9007199254740993},{"ID":1003.0},{"x":1}]' AS ids""")
+        got = row.select(convert.whole_seconds("t").cast("string").alias("t"), refs.ref_ids_raw("ids").alias("ids")).first()
+        assert tuple(got) == ("2024-03-10 02:30:15", [9007199254740993, 1003])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
