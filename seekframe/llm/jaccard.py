@@ -15,9 +15,12 @@ Documents are points in the metric space of Jaccard distance.  The join
    one of the rarest elements of those differences; these form the next
    regions, recursively;
 4. drops members that cannot link to any other of their region: the parities
-   of shingle counts, a few hundred bytes a document, differ in no more places
-   than the sets do;
-5. compares the rest by their differences from the pivot and returns a spanning
+   of shingle counts, one or two bits a shingle, differ in no more places than
+   the sets do;
+5. gathers the members left that such possible links connect, over all regions,
+   where they fit one task: near copies meet in many regions, and each set is
+   then sent once;
+6. compares the rest by their differences from the pivot and returns a spanning
    forest of the links, never all pairs.
 
 Shingles are compared by 64-bit hashes.
@@ -30,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from seekframe.llm import bytehash
 from seekframe.llm.components import connected_components
@@ -40,8 +43,8 @@ from seekframe.llm.tables import saved
 SEPARATOR = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 #: Shingles are counted in so many cells (a power of two) to tell common ones from rare ones.
 CELL_BITS = 18
-#: Parities kept of each document at least; of long ones about two for each shingle.
-PARITIES = 2048
+#: Parities kept of each document at least; of longer ones one or two for each shingle.
+PARITIES = 256
 #: Members that one task compares at once.
 REGION_MEMBERS = 10_000
 
@@ -101,16 +104,24 @@ def rarest(shingles: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
 
 def parities(shingles: np.ndarray) -> bytes:
     """For each cell of a power of two, whether it holds an odd number of shingles."""
-    size = max(PARITIES, 1 << (2 * len(shingles)).bit_length())
+    size = max(PARITIES, 1 << len(shingles).bit_length())
     odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+def connect(group: np.ndarray, members: np.ndarray) -> None:
+    """Make the groups of ``members`` one, named by its first member."""
+    joined = np.unique(group[members])
+    if len(joined) > 1:
+        group[np.isin(group, joined)] = joined[0]
+
+
 def possible_members(table: pa.Table, percent: int) -> pa.Table:
-    """Members of a region that may link to another one, by sizes and parities."""
+    """Members of a region that may link to another one, by sizes and parities,
+    and the first member that such links connect each with (``near``)."""
     size = np.asarray(table.column("n"))
     held = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("parities")]
-    words, maybe = np.array([len(x) for x in held]), np.zeros(len(size), bool)
+    words, group = np.array([len(x) for x in held]), np.arange(len(size))
     for level in np.unique(words).tolist():
         at = np.flatnonzero(words >= level)
         # halves of a larger table, added up, are the smaller table
@@ -118,10 +129,9 @@ def possible_members(table: pa.Table, percent: int) -> pa.Table:
         for place in np.flatnonzero(words[at] == level).tolist():
             i = at[place]
             apart = np.maximum(np.bitwise_count(bits ^ bits[place]).sum(axis=1, dtype=np.int64), np.abs(size[at] - size[i]))
-            near = at[apart * (100 + percent) <= (100 - percent) * (size[at] + size[i])]
-            if len(near) > 1:
-                maybe[near] = True
-    return table.select(["pivot", "doc"]).filter(pa.array(maybe))
+            connect(group, at[apart * (100 + percent) <= (100 - percent) * (size[at] + size[i])])
+    near = table.column("doc").take(pa.array(group))
+    return table.select(["pivot", "doc", "n"]).append_column("near", near).filter(pa.array(np.bincount(group)[group] > 1))
 
 
 def region_links(table: pa.Table, percent: int) -> pa.Table:
@@ -134,15 +144,14 @@ def region_links(table: pa.Table, percent: int) -> pa.Table:
     owner = np.repeat(np.arange(len(sets)), far)
     holders = owner[np.argsort(element, kind="stable")]
     begin = np.concatenate([[0], np.cumsum(np.bincount(element))]) if len(element) else np.zeros(1, np.int64)
-    own = np.split(element, np.cumsum(far)[:-1])
+    count, own = np.diff(begin), np.split(element, np.cumsum(far)[:-1])
     group = np.arange(len(sets))
     for i in range(len(sets)):
-        held = [holders[begin[e] : begin[e + 1]] for e in own[i].tolist()]
-        shared = np.bincount(np.concatenate(held), minlength=len(sets)) if held else np.zeros(len(sets), np.int64)
+        many = count[own[i]]
+        place = np.repeat(begin[own[i]] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        shared = np.bincount(holders[place], minlength=len(sets))
         both = (size[i] + size - (far[i] + far - 2 * shared)) // 2
-        linked = np.unique(group[100 * both >= percent * (size[i] + size - both)])
-        if len(linked) > 1:
-            group[np.isin(group, linked)] = linked[0]
+        connect(group, np.flatnonzero(100 * both >= percent * (size[i] + size - both)))
     moved = np.flatnonzero(group != np.arange(len(sets)))
     return pa.table({"a": keys.take(pa.array(moved)), "b": keys.take(pa.array(group[moved]))})
 
@@ -187,17 +196,18 @@ def similar_documents(
     described = saved(texts.mapInArrow(describe, schema), "shingles")
     classes = described.where("n > 0").groupBy("same").agg(F.min("doc").alias("doc"))
     entries = described.join(classes.select("doc"), "doc").select("doc", "n", "common", F.explode("rare").alias("shingle"))
-    edge, pair = (T.StructType([T.StructField(a, kind), T.StructField(b, kind)]) for a, b in (("a", "b"), ("pivot", "doc")))
+    edge = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
+    member = T.StructType([T.StructField("pivot", kind), T.StructField("doc", kind), T.StructField("n", T.LongType()), T.StructField("near", kind)])
     links = []
     while True:
-        pivots = entries.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct(-F.col("common"), "doc"))["doc"].alias("pivot")).where("members > 1")
+        pivots = entries.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct(-F.col("common"), -F.col("n"), "doc"))["doc"].alias("pivot")).where("members > 1")
         regions = saved(entries.join(pivots, "shingle").select("pivot", "doc", "n", "common").distinct(), "regions")
         load = regions.groupBy("pivot").agg(F.sum("n").alias("load"), F.count("*").alias("members"))
-        large = load.where(((F.col("load") > region_shingles) | (F.col("members") > REGION_MEMBERS)) & (F.col("members") > 2)).select("pivot")
+        large = load.where(too_large(region_shingles) & (F.col("members") > 2)).select("pivot")
         known = regions.join(large, "pivot", "left_anti").join(described.select("doc", "parities"), "doc").select("pivot", "doc", "n", "parities")
-        members = saved(known.groupBy("pivot").applyInArrow(lambda table: possible_members(table, percent), pair), "regions")
-        sets = sets_of(texts, members.union(regions.join(large, "pivot").select("pivot", "doc")), width)
-        compared = members.join(sets, "doc").select("pivot", "doc", (F.col("pivot") == F.col("doc")).alias("is_pivot"), "shingles")
+        members = saved(known.groupBy("pivot").applyInArrow(lambda table: possible_members(table, percent), member), "regions")
+        sets = sets_of(texts, members.select("doc").union(regions.join(large, "pivot").select("doc")), width)
+        compared = joined_regions(members, region_shingles).join(sets, "doc").select("pivot", "doc", (F.col("pivot") == F.col("doc")).alias("is_pivot"), "shingles")
         links.append(compared.groupBy("pivot").applyInArrow(lambda table: region_links(table, percent), edge))
         if large.isEmpty():
             break
@@ -213,11 +223,27 @@ def similar_documents(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
 
 
-def sets_of(texts: DataFrame, regions: DataFrame, width: int) -> DataFrame:
-    """Shingle sets of (at least) the documents in any region.  A bitmap of
+def too_large(region_shingles: int) -> Column:
+    """Whether a region of so much ``load`` and so many ``members`` is too large for a task."""
+    return (F.col("load") > region_shingles) | (F.col("members") > REGION_MEMBERS)
+
+
+def joined_regions(members: DataFrame, region_shingles: int) -> DataFrame:
+    """Members by the possible links that connect them over all regions; where
+    that would be too large for a task, by region as before."""
+    groups = connected_components(members.select("near", "doc")).select(F.col("node").alias("doc"), "component")
+    named = members.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    joined = named.select("component", "doc", "n").distinct()
+    large = joined.groupBy("component").agg(F.sum("n").alias("load"), F.count("*").alias("members")).where(too_large(region_shingles)).select("component")
+    return joined.join(large, "component", "left_anti").select(F.col("component").alias("pivot"), "doc").union(
+        named.join(large, "component", "left_semi").select("pivot", "doc"))
+
+
+def sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Shingle sets of (at least) the ``wanted`` documents.  A bitmap of
     hashed keys, of 32 MB at most, keeps the others' texts out of the shuffle."""
-    wanted = regions.select("doc").distinct()
-    bits = min(28, max(15, math.ceil(math.log2(8 * wanted.count() + 1))))
+    wanted = wanted.distinct()
+    bits = min(28, max(15, math.ceil(math.log2(64 * wanted.count() + 1))))
     slot = F.pmod(F.xxhash64("doc"), F.lit(1 << bits))
     rows = wanted.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")).collect()
     bitmap = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
