@@ -47,3 +47,21 @@ def within_radius(lon: Column | str, lat: Column | str, lon0: float, lat0: float
         if lon0 - dlon >= -180 and lon0 + dlon <= 180:
             band = band & _col(lon).between(lon0 - dlon, lon0 + dlon)
     return band & (haversine_m(lon, lat, lon0, lat0) <= F.lit(r_m))
+
+
+def distance_m(lon_a: Column | str, lat_a: Column | str, lon_b: Column | str, lat_b: Column | str) -> Column:
+    """Great-circle distance in metres between two points given as columns."""
+    phi_a, phi_b = F.radians(_col(lat_a)), F.radians(_col(lat_b))
+    dlmb = F.radians(_col(lon_a)) - F.radians(_col(lon_b))
+    a = F.pow(F.sin((phi_a - phi_b) / 2), 2) + F.cos(phi_a) * F.cos(phi_b) * F.pow(F.sin(dlmb / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
+
+
+def position(lon: Column | str, lat: Column | str) -> list[Column]:
+    """The point's x, y and z in metres from the Earth's centre.
+
+    The straight line between two points is never longer than the way over
+    the ground, and has no seam at the date line or the poles."""
+    lmb, phi = F.radians(_col(lon)), F.radians(_col(lat))
+    r = F.lit(EARTH_RADIUS_M)
+    return [r * F.cos(phi) * F.cos(lmb), r * F.cos(phi) * F.sin(lmb), r * F.sin(phi)]

@@ -57,6 +57,9 @@ SEARCH_REQUESTS = _schema(
     ("in_fields", STR_LIST), ("page", T.IntegerType()), ("page_size", T.IntegerType()),
     ("sort_field", S), ("sort_desc", B), ("session_id", S),
 )
+MEMBER_SEARCHES = _schema(
+    ("request_id", L), ("received_at", TS), ("query_text", S), ("mode", S), ("near_lon", D), ("near_lat", D), ("radius_km", D),
+)
 INDEX_CURSORS = _schema(("index_name", S), ("last_id", L), ("saved_at", TS))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -67,6 +70,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "addresses": ADDRESSES,
     "categories": CATEGORIES,
     "search_requests": SEARCH_REQUESTS,
+    "member_searches": MEMBER_SEARCHES,
     "index_cursors": INDEX_CURSORS,
 }
 

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "listings", "listing_changes", "members", "member_changes", "addresses", "categories",
-    "search_requests", "index_cursors",
+    "search_requests", "member_searches", "index_cursors",
 )
 
 
