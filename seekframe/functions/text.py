@@ -20,7 +20,7 @@ form, which Spark evaluates inside whole-stage code generation:
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -263,33 +263,23 @@ def summarize(
     ``separator``.  A text without hits gives its first block only.
     """
     terms_arr = F.array(*[F.lit(t.lower()) for t in dict.fromkeys(terms)]) if terms else F.array().cast("array<string>")
-    ps = pieces(text)
-    nblocks = F.greatest(F.ceil(F.size(ps) / F.lit(block)).cast("int"), F.lit(1))
-    ids = F.sequence(F.lit(0), nblocks - 1)
-
-    def block_pieces(b: Column) -> Column:
-        return F.slice(ps, b * block + 1, F.lit(block))
-
-    scored = F.transform(
-        ids,
-        lambda b: F.struct(
-            F.size(F.filter(block_pieces(b), lambda p: F.array_contains(terms_arr, F.lower(p)))).alias("hits"),
-            b.alias("b"),
-        ),
-    )
-    ranked = F.array_sort(
-        scored,
-        lambda x, y: F.when(x["hits"] > y["hits"], -1)
-        .when(x["hits"] < y["hits"], 1)
-        .when(x["b"] < y["b"], -1)
-        .when(x["b"] > y["b"], 1)
-        .otherwise(0),
-    )
-    total_hits = F.aggregate(scored, F.lit(0), lambda acc, x: acc + x["hits"])
-    chosen = F.when(total_hits > 0, F.array_sort(F.transform(F.slice(ranked, 1, fragments), lambda x: x["b"]))).otherwise(
-        F.array(F.lit(0))
-    )
-    return F.when(
-        _col(text).isNotNull(),
-        F.array_join(F.transform(chosen, lambda b: F.array_join(block_pieces(b), " ")), separator),
-    )
+
+    def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use(value)`` with ``value`` computed once, however often it is read."""
+        return F.transform(F.array(value), use)[0]
+
+    def in_blocks(ps: Column) -> Column:
+        last = F.greatest(F.ceil(F.size(ps) / F.lit(block)).cast("int"), F.lit(1)) - 1
+        return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(ps, b * block + 1, F.lit(block)))
+
+    def best(blocks: Column) -> Column:
+        hits = F.transform(
+            blocks,
+            # Ascending order puts more hits first, then earlier blocks.
+            lambda ps, b: F.struct((-F.size(F.filter(ps, lambda p: F.array_contains(terms_arr, F.lower(p))))).alias("less"), b.alias("b")),
+        )
+        ranked = F.slice(F.array_sort(hits), 1, fragments)
+        chosen = bound(ranked, lambda r: F.when(r[0]["less"] < 0, F.array_sort(F.transform(r, lambda x: x["b"]))).otherwise(F.array(F.lit(0))))
+        return F.array_join(F.transform(chosen, lambda b: F.array_join(F.get(blocks, b), " ")), separator)
+
+    return F.when(_col(text).isNotNull(), bound(pieces(text), lambda ps: bound(in_blocks(ps), best)))

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from conftest import duck_for, rows_of_duck, rows_of_spark
 from pyspark.sql import functions as F
+from seekframe.functions import text as tx
 from seekframe.functions.stem import stem
 from seekframe.operators import nearby
+from seekframe.plans import listing_index as li
+from seekframe.plans import listing_ranking as lr
 from seekframe.plans import member_search as ms
+from seekframe.plans import streams
 from seekframe.plans import unmatched_requests as ur
 from seekframe.sources.tables import read_table
+from test_text import py_summary
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -103,3 +109,45 @@ def test_member_search_without_members_or_requests(spark, odd):
     docs = ms.member_address_rows(read_table(spark, odd, "members"), read_table(spark, odd, "addresses"))
     assert ms.search_members(docs, none).count() == 0
     assert ms.search_members(docs.where(F.lit(False)), read_table(spark, odd, "member_searches")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_results_page_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    terms = ["tor", "zubelux"]
+    rows = [r for r in read_table(spark, data_dir, "listings").where("fake_delete = 0").select("listing_id", "title", "subtitle").collect()]
+
+    def split(text):
+        return [w for w in re.split("[ \t\r\n\f]+", text or "") if w]
+
+    def near(words):
+        at = {t: [i for i, w in enumerate(words) if w == t] for t in terms}
+        return any(0 < b - a <= 4 for a in at["tor"] for b in at["zubelux"])
+
+    low = {r.listing_id: [[w.lower() for w in split(x)] for x in (r.title, r.subtitle)] for r in rows}
+    idf = {t: math.log(1 + len(rows) / max(1, sum(t in a or t in b for a, b in low.values()))) for t in terms}
+    want = []
+    for r in rows:
+        fields = low[r.listing_id]
+        if any(map(near, fields)):
+            scores = [sum(f.count(t) * idf[t] for t in terms) for f in fields]
+            shown = re.sub(r"[^ \t\r\n\f]+", lambda m: f"<b>{m[0]}</b>" if m[0].lower() in terms else m[0], r.title) if r.title is not None else None
+            want.append((-round(sum(scores), 6), r.listing_id, [round(s, 6) for s in scores], shown, None if r.subtitle is None else py_summary(r.subtitle, terms)))
+    want.sort(key=lambda w: w[:2])
+    got = lr.listing_results_page(spark, data_dir).orderBy("rank").collect()
+    assert [(r["rank"], r.listing_id, r.total) for r in got] == [(i + 1, w[1], len(want)) for i, w in enumerate(want[:20])]
+    assert [([round(r.title_score, 6), round(r.subtitle_score, 6)], r.highlighted, r.summary) for r in got] == [w[2:] for w in want[:20]]
+    assert got or folder == "odd"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_streamed_postings_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert rows_of_spark(streams.listing_postings_stream_sync(spark, data_dir)) == rows_of_duck(duck_for(data_dir), li.FOLDED_POSTINGS_SQL)
+
+
+def test_summary_of_a_long_text(spark):
+    text = " ".join(["word"] * 30_000 + ["tor"] + ["word"] * 30_000)
+    df = spark.createDataFrame([(text,), ("",), (None,)], "t string")
+    got = [r[0] for r in df.select(tx.summarize("t", ["tor"])).collect()]
+    assert got == [py_summary(text, ["tor"]), "", None]
