@@ -109,8 +109,8 @@ def _words_sql(column: str) -> str:
     return f"list_distinct({sql_tokens(f"coalesce({column}, '')")})"
 
 
-_METRES = """2 * 6371008.8 * asin(least(1.0, sqrt(pow(sin(radians({lat} - {lat0}) / 2), 2)
-  + cos(radians({lat})) * cos(radians({lat0})) * pow(sin(radians({lon} - {lon0}) / 2), 2))))"""
+_METRES = """2 * 6371008.8 * asin(least(1.0, sqrt(pow(sin((radians({lat}) - radians({lat0})) / 2), 2)
+  + cos(radians({lat})) * cos(radians({lat0})) * pow(sin((radians({lon}) - radians({lon0})) / 2), 2))))"""
 
 MEMBER_SEARCH_SQL = f"""
 WITH d AS (
