@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from seekframe.llm.tables import saved
 
 PAIRS = "query bigint, id bigint"
+#: Below every score, and with a negative that int64 can hold.
+LOWEST = -np.iinfo(np.int64).max
 
 
 def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -82,14 +84,14 @@ def answers(held: DataFrame, parts: DataFrame, ids: np.ndarray, asked: np.ndarra
         best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for i, keys, scores in local(batch):
-                scores = np.where(keys == queries.value[0][:, None], np.iinfo(np.int64).min, scores)
+                scores = np.where(keys == queries.value[0][:, None], LOWEST, scores)
                 keys = np.broadcast_to(keys, scores.shape)
                 if i in best:
                     keys, scores = (np.hstack(x) for x in zip(best[i], (keys, scores)))
                 first = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
                 best[i] = np.take_along_axis(keys, first, 1), np.take_along_axis(scores, first, 1)
         for i, (keys, scores) in best.items():
-            real = scores > np.iinfo(np.int64).min
+            real = scores > LOWEST
             query = np.broadcast_to(queries.value[0][:, None], keys.shape)[real]
             yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(keys[real]), pa.array(np.full(len(query), i)), pa.array(scores[real])], ["query", "id", "slice", "score"])
 
@@ -111,10 +113,10 @@ def answers(held: DataFrame, parts: DataFrame, ids: np.ndarray, asked: np.ndarra
     gathered = parts.mapInArrow(highest, f"{PAIRS}, slice bigint, score bigint")
     first = gathered.withColumn("place", F.row_number().over(of_slice)).where(F.col("place") <= k).select("query", "id").distinct()
     cutoffs = ranked(first).where(F.col("rank") == k).select("query", "score").toArrow()  # one row a query of the block
-    cutoff = np.full(len(ids), np.iinfo(np.int64).min)
+    cutoff = np.full(len(ids), LOWEST)  # stays for queries with fewer than k other rows, which get them all
     order = np.argsort(ids)
     cutoff[order[np.searchsorted(ids[order], np.asarray(cutoffs.column("query")))]] = np.asarray(cutoffs.column("score"))
-    least = context.broadcast(-(-cutoff // slices))  # rounded up: local scores are integers
+    least = context.broadcast(np.where(cutoff == LOWEST, LOWEST, -(-cutoff // slices)))  # rounded up: local scores are integers
 
     def sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -256,6 +256,16 @@ def test_top_k_equals_brute_force(spark):
     assert [tuple(r) for r in got] == want
 
 
+def test_top_k_of_few_vectors_and_of_ten_copies(spark):
+    few = spark.createDataFrame([(i, [float(i), -1.0]) for i in range(5)], "vec_id bigint, embedding array<double>").coalesce(1)
+    got = topk.top_k(few, few.vec_id >= 0, scale=1).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in got] == [(q, i, q * i + 1) for q in range(5) for i in (range(4, -1, -1) if q else range(5)) if i != q]
+    vectors = [[3.0, 3.0]] * 10 + [[1.0, float(i % 3)] for i in range(30)]
+    copies = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>").coalesce(1)
+    got = topk.top_k(copies, copies.vec_id == 4, scale=1).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 18) for i in range(10) if i != 4] + [(12, 9)]
+
+
 # licences
 
 def test_licences_and_directories(spark):
