@@ -3,16 +3,16 @@
 A page is read as a stream of parser events and cut into lines at block
 elements.  Each line has a text-to-tag ratio; the ratios are smoothed by a
 Gaussian over neighbouring lines and clustered by a threshold into content and
-the rest.  The page's content region is the article or main element with most
-of the content lines' text or else the smallest element with nearly all of it.
-The result is all text of that region outside menus, notices, adverts, forms,
-comments and the like, short lines included.
+the rest.  The regions of a page that hold content are its article and main
+elements and long lines outside them, or else the smallest element around all
+content lines.  The result is all text from the title or first region to the end
+of the last, short lines included, outside menus, notices, adverts, forms,
+comments and the like.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,6 +30,8 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 REPEATS = frozenset("li dt dd tr td th option".split())
 #: Elements that hold one piece of text and are no region of a page.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tr td th figure figcaption".split()) | INLINE
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ARTICLES = frozenset(("article", "main"))
 ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu menubar".split())
 NAMES = re.compile(
     r"(^|[-_\s])(ad|ads|adv|advert\w*|banner|sponsor\w*|promo\w*|cookie\w*|consent|notice\w*|alert|popup|modal|sidebar\w*|side-bar|nav\w*|menu\w*|breadcrumb\w*|header|masthead"
@@ -43,7 +45,7 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # name, number, outside the article
         self.names = ["page"]
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...]]] = []  # text, tags, elements around it
         self.text: list[str] = []
         self.tags = 0
 
@@ -68,8 +70,9 @@ class Lines(HTMLParser):
             self.text.append(" ")
             return
         given = dict(attributes)
+        heads_article = name == "header" and any(x[0] in ARTICLES for x in self.open)
         outside = (
-            name in OUTSIDE or "hidden" in given or (given.get("role") or "").lower() in ROLES
+            name in OUTSIDE and not heads_article or "hidden" in given or (given.get("role") or "").lower() in ROLES
             or name not in ("html", "body", "article", "main") and bool(NAMES.search(f"{given.get('class') or ''} {given.get('id') or ''}"))
         )
         if name in INLINE and not outside:
@@ -118,16 +121,33 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in page.lines]))
-    content = ratios >= min(ratios.std(), ratios.max())
-    held: Counter[int] = Counter()
-    for (text, _, around), counts in zip(page.lines, content):
-        if counts:
-            held.update(dict.fromkeys((0, *around), len(text)))
-    articles = [number for number, size in held.items() if page.names[number] in ("article", "main") and 2 * size > held[0]]
-    groups = [number for number, size in held.items() if page.names[number] not in TEXT_BLOCKS and 10 * size >= 9 * held[0]]
-    region = min(articles) if articles else max(groups)
-    return " ".join(text for text, _, around in page.lines if region in (0, *around))
+    own = np.array([len(text) / max(1, tags) for text, tags, _ in page.lines])
+    ratios = smoothed(own)
+    least = min(ratios.std(), ratios.max())
+    first, last = content_range(page, own >= least, ratios >= least)
+    return " ".join(text for text, _, _ in page.lines[first : last + 1])
+
+
+def content_range(page: Lines, long: np.ndarray, content: np.ndarray) -> tuple[int, int]:
+    """First and last line of the page's content; ``long`` lines have a high
+    ratio by themselves, ``content`` lines with their neighbours."""
+    around = [(0, *numbers) for _, _, numbers in page.lines]
+    kinds = [[page.names[n] for n in numbers] for numbers in around]
+    content = content | long
+    articles = {next(n for n in around[i] if page.names[n] in ARTICLES) for i in np.flatnonzero(content) if ARTICLES & set(kinds[i])}
+    if articles:
+        held = [i for i, numbers in enumerate(around) if long[i] or articles & set(numbers)]
+    else:
+        common = set.intersection(*(set(around[i]) for i in np.flatnonzero(content)))
+        region = max(n for n in common if page.names[n] not in TEXT_BLOCKS)
+        held = [i for i, numbers in enumerate(around) if region in numbers]
+    first, last = held[0], held[-1]
+    titles = [i for i, names in enumerate(kinds[: last + 1]) if "h1" in names]
+    if titles and titles[-1] < first:
+        first = titles[-1]
+    while first and HEADINGS & set(kinds[first - 1]):
+        first -= 1
+    return first, last
 
 
 def extract_text(pages: DataFrame, *, html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

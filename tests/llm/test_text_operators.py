@@ -221,6 +221,14 @@ def test_main_text_of_a_page():
     assert [html.main_text(x) for x in (None, "", "<p>", "just text")] == ["", "", "", "just text"]
 
 
+def test_main_text_keeps_all_regions_of_a_page():
+    long, short = " ".join(prose(1, 190)), " ".join(prose(2, 10))
+    assert html.main_text(f"<body><h1>Title</h1><div><p>{long}</p></div><div><p>{short}</p></div></body>") == f"Title {long} {short}"
+    parts = [" ".join(prose(i, 80)) for i in range(3)]
+    page = f"<body><nav>Menu</nav><h1>Title</h1><article><p>{parts[0]}</p></article><h2>Next</h2><article><header><h2>Two</h2></header><p>{parts[1]}</p><p>End.</p></article><div>{parts[2]}</div><footer>Foot</footer></body>"
+    assert html.main_text(page) == f"Title {parts[0]} Next Two {parts[1]} End. {parts[2]}"
+
+
 # conversations
 
 def test_conversations_read_back(spark):
