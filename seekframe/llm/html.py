@@ -33,9 +33,29 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre ta
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = frozenset(("article", "main"))
 ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu menubar".split())
-NAMES = re.compile(
-    r"(^|[-_\s])(ad|ads|adv|advert\w*|banner|sponsor\w*|promo\w*|cookie\w*|consent|notice\w*|alert|popup|modal|sidebar\w*|side-bar|nav\w*|menu\w*|breadcrumb\w*|header|masthead"
-    r"|foot|footer|comments?|commentlist|disqus\w*|replies|respond|share|sharing|social|related|newsletter|subscribe|signup|login|pagination|pager)($|[-_\s])", re.I)
+#: Words that name boilerplate in a class or id; those of TOPICS are also what articles write about, and so turn up in ids made from their headings.
+TOPICS = r"alert|consent|header|notices?|navigation|login|related|replies|respond|sharing|share|social|banner|foot|comment|menus?|promotions?|sponsors|signup|subscribe"
+WIDGETS = (
+    r"ads?|adv|advert\w*|sponsor\w*|promo\w*|cookies?|cookie(?:bar|banner|consent|notice)|popup|modal|sidebar\w*|nav|navbar\w*|navigat\w*|menu\w*|breadcrumbs?|masthead|notice\w*"
+    r"|footer|comments|commentlist|disqus\w*|newsletter|pagination|pager")
+#: Words that only say which part of a page or widget an element is.
+PARTS = r"area|articles?|bar|body|bottom|box|buttons?|container|content|form|icons?|inner|items?|left|links?|lists?|main|outer|page|posts?|primary|right|secondary|section|side|site|slot|thread|top|unit|widget|wrap|wrapper|\d+"
+TOPIC, NAMED, PART = (re.compile(x, re.I) for x in (TOPICS, f"{TOPICS}|{WIDGETS}", PARTS))
+SURE, DOUBTFUL = 2, 1
+
+
+def boilerplate_name(names: list[str], in_article: bool) -> int:
+    """SURE if one of ``names`` (classes and id) is that of a known widget as a
+    whole, DOUBTFUL if one only holds such a word, else 0."""
+    found = 0
+    for name in names:
+        words = [w for w in re.split(r"[-_]+", name.lower().replace("side-bar", "sidebar")) if w]
+        named = [w for w in words if NAMED.fullmatch(w)]
+        if named:
+            whole = all(NAMED.fullmatch(w) or PART.fullmatch(w) for w in words)
+            topic = in_article and len(words) == 1 and TOPIC.fullmatch(name)
+            found = max(found, SURE if whole and not topic else DOUBTFUL)
+    return found
 
 
 class Lines(HTMLParser):
@@ -45,6 +65,7 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # name, number, outside the article
         self.names = ["page"]
+        self.doubtful: set[int] = set()  # elements that only their lines can tell from boilerplate
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []  # text, tags, elements around it
         self.text: list[str] = []
         self.tags = 0
@@ -70,10 +91,14 @@ class Lines(HTMLParser):
             self.text.append(" ")
             return
         given = dict(attributes)
-        heads_article = name == "header" and any(x[0] in ARTICLES for x in self.open)
+        in_article = name in ARTICLES or any(x[0] in ARTICLES for x in self.open)
+        names = (given.get("class") or "").split()
+        if name not in HEADINGS:  # a heading's id is made from its text
+            names += (given.get("id") or "").split()
+        named = 0 if name in ("html", "body", "main") else boilerplate_name(names, in_article)
         outside = (
-            name in OUTSIDE and not heads_article or "hidden" in given or (given.get("role") or "").lower() in ROLES
-            or name not in ("html", "body", "article", "main") and bool(NAMES.search(f"{given.get('class') or ''} {given.get('id') or ''}"))
+            name in OUTSIDE and not (name == "header" and in_article) or "hidden" in given
+            or (given.get("role") or "").lower() in ROLES or named == SURE
         )
         if name in INLINE and not outside:
             return
@@ -85,6 +110,8 @@ class Lines(HTMLParser):
             self.leave(name)
         if name not in VOID:
             self.names.append(name)
+            if named == DOUBTFUL and name not in HEADINGS:
+                self.doubtful.add(len(self.names) - 1)
             self.open.append((name, len(self.names) - 1, outside or bool(self.open) and self.open[-1][2]))
 
     def handle_startendtag(self, name: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -124,7 +151,13 @@ def main_text(html: str | None) -> str:
     own = np.array([len(text) / max(1, tags) for text, tags, _ in page.lines])
     ratios = smoothed(own)
     least = min(ratios.std(), ratios.max())
-    first, last = content_range(page, own >= least, ratios >= least)
+    long, content = own >= least, ratios >= least
+    if page.doubtful:  # such an element stays if it holds content
+        told = {n for (_, _, around), counts in zip(page.lines, long | content) if counts for n in around}
+        stays = np.array([page.doubtful.intersection(around) <= told for _, _, around in page.lines])
+        page.lines = [line for line, kept in zip(page.lines, stays) if kept]
+        long, content = long[stays], content[stays]
+    first, last = content_range(page, long, content)
     return " ".join(text for text, _, _ in page.lines[first : last + 1])
 
 

@@ -229,6 +229,15 @@ def test_main_text_keeps_all_regions_of_a_page():
     assert html.main_text(page) == f"Title {parts[0]} Next Two {parts[1]} End. {parts[2]}"
 
 
+def test_main_text_keeps_sections_named_after_their_headings():
+    texts = [" ".join(prose(i, 60)) for i in range(4)]
+    page = f"""<article><h1>Title</h1><p>{texts[0]}</p><section id="related-work"><h2>Related work</h2><p>{texts[1]}</p></section><h2 id="social-history">Social history</h2><p>{texts[2]}</p>
+      <section id="notice"><h2>Notice</h2><p>{texts[3]}</p></section><div class="share-buttons">Share</div><div class="cookie-notice"><p>{texts[0]}</p></div><div id="comments"><p>{texts[1]}</p></div></article>"""
+    want = f"Title {texts[0]} Related work {texts[1]} Social history {texts[2]} Notice {texts[3]}"
+    assert html.main_text(page) == want
+    assert html.main_text(page.replace("article>", "div>").replace('id="notice"', "")) == want
+
+
 # conversations
 
 def test_conversations_read_back(spark):
