@@ -294,3 +294,19 @@ def test_licences_and_directories(spark):
     assert {r.file_id: (r.license, r.found_in) for r in got} == {
         1: ("MIT", "a/LICENSE"), 2: ("Proprietary", "a/b/COPYING"), 3: ("Apache-2.0", "a/b/y.c"), 4: (None, None), 5: (None, None), 6: (None, None),
         7: ("CC-BY-NC-4.0", "d/q.txt"), 8: ("Proprietary", "a/b/COPYING"), 9: ("Proprietary", "a/b/COPYING")}
+
+
+def test_licences_in_usual_words(spark):
+    # notices made up for the test
+    want = {
+        "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "// Frobnicates widgets quickly\n// SPDX-License-Identifier: LGPL-2.1-only\n// Copyright 2020 Some Body": "LGPL-2.1", "This file is licensed under the MIT license.": "MIT", "Available under CC BY 4.0.": "CC-BY-4.0",
+        "Copyright (c) 2019 Some Body. All rights reserved.\nUse of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "BSD-3-Clause",
+        "This project is released under GPLv2.": "GPL-2.0", "Distributed under the terms of the GNU Affero General Public License v3.0": "AGPL-3.0", "You may use it under the Mozilla Public License 2.0": "MPL-2.0",
+        "The photos are under a Creative Commons Attribution-ShareAlike 4.0 licence.": "CC-BY-SA-4.0", "SPDX-License-Identifier: Foo-7.0": None, "She studied at MIT and has a driving license.": None, "The license fee is due in May.": None,
+    }
+    files = spark.createDataFrame([(i, f"{i}/x.txt", text) for i, text in enumerate(want)], "file_id int, path string, text string")
+    got = {r.file_id: r.license for r in licenses.scan_licenses(files).collect()}
+    assert {text: got[i] for i, text in enumerate(want)} == want
+    files = spark.createDataFrame([(1, "LICENSE", "    GNU GENERAL PUBLIC LICENSE\n       Version 2, June 1991\n\n Everyone is permitted to copy"), (2, "x.py", "")], "file_id int, path string, text string")
+    assert {r.license for r in licenses.scan_licenses(files).collect()} == {"GPL-2.0"}
