@@ -26,9 +26,13 @@ NO_OPINION, REJECT, KEEP = 0, 1, 2
 #: English insults; a labeller for abusive text looks for them.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
+#: The reviewer is taken at their word: they alone see some kinds of abuse, on which all other labellers would outvote them.
 #: How often a labeller that has an opinion is believed right at first, and how many documents' evidence that belief is worth.
 LABELLERS = {"symbols": (0.8, 20), "capitals": (0.8, 20), "repetition": (0.8, 20), "insults": (0.9, 20), "prose": (0.6, 20), "reviewer": (0.9995, 1_000_000_000)}
 
+#: How many reviewed documents all others together count as in training, at most, so that enough reviews outweigh the heuristics.
+OTHERS_COUNT_AS = 500
+
 FEATURE_BITS = 20
 #: Byte classes: letters and all of non-ASCII text, capitals, symbols other than common punctuation.
 LETTER = np.array([i > 127 or chr(i).isalpha() for i in range(256)])
@@ -77,18 +81,21 @@ def look(column: pa.Array) -> Iterator[Looks]:
 def keep_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over vote patterns (rows of ``patterns``) that
     occur ``counts`` times: each pattern's probability of KEEP, and each
-    labeller's accuracy when it has an opinion."""
+    labeller's accuracy when it has an opinion.
+
+    A labeller is measured by the other votes on the same documents, never by
+    its own, so one that votes alone cannot confirm or refute itself.
+    """
     first, weight = np.array(list(LABELLERS.values())).T
-    accuracy, keep = first.copy(), 0.8
+    side = np.where(patterns == KEEP, 1, np.where(patterns == REJECT, -1, 0))
+    measured = (side != 0) & ((side != 0).sum(axis=1, keepdims=True) > 1)
+    accuracy = first
     for _ in range(rounds):
-        for_keep = np.where(patterns == KEEP, accuracy, np.where(patterns == REJECT, 1 - accuracy, 1)).prod(axis=1) * keep
-        for_reject = np.where(patterns == REJECT, accuracy, np.where(patterns == KEEP, 1 - accuracy, 1)).prod(axis=1) * (1 - keep)
-        posterior = for_keep / (for_keep + for_reject)
-        right = np.where(patterns == KEEP, posterior[:, None], np.where(patterns == REJECT, 1 - posterior[:, None], 0))
-        total = counts @ (patterns != NO_OPINION)
-        accuracy = np.clip((counts @ right + first * weight) / (total + weight), 0.01, 0.9995)
-        keep = float(np.clip((counts @ posterior + 8) / (counts.sum() + 10), 0.01, 0.99))
-    return posterior, accuracy
+        evidence = side * np.log(accuracy / (1 - accuracy))
+        total = evidence.sum(axis=1, keepdims=True)
+        agreed = measured / (1 + np.exp(-side * (total - evidence)))
+        accuracy = np.clip((counts @ agreed + first * weight) / (counts @ measured + weight), 0.01, 0.9995)
+    return 1 / (1 + np.exp(-total[:, 0])), accuracy
 
 
 class Scorer(NamedTuple):
@@ -101,28 +108,30 @@ class Scorer(NamedTuple):
         return np.array([self.weights[f].sum(dtype=np.float64) + self.bias for f in features])
 
 
-def fit_scorer(features: list[np.ndarray], keep: np.ndarray, rounds: int = 60, least_z: float = 5.0) -> Scorer:
-    """Logistic regression on the features that clearly tell the two kinds apart.
+def fit_scorer(features: list[np.ndarray], keep: np.ndarray, weight: np.ndarray, rounds: int = 60, least_z: float = 5.0) -> Scorer:
+    """Logistic regression on the features that clearly tell the two kinds
+    apart; texts count by ``weight``.
 
     A feature counts if its share among kept and rejected texts differs by
     ``least_z`` standard errors, so rare words of long texts add no noise.
     """
     size, owner = 1 << FEATURE_BITS, np.repeat(np.arange(len(features)), [len(f) for f in features])
     flat = np.concatenate([np.zeros(0, np.int32), *features])
-    kept, rejected = float(keep.sum()), float((1 - keep).sum())
+    weight = weight / max(1e-9, weight.mean()) if len(weight) else weight
+    kept, rejected = float(weight @ keep), float(weight @ (1 - keep))
     if min(kept, rejected) < 1:
         return Scorer(np.zeros(size, np.float32), 1.0 if kept >= rejected else -1.0)
-    good, all_of = np.bincount(flat, keep[owner], size), np.bincount(flat, minlength=size)
+    good, all_of = np.bincount(flat, (weight * keep)[owner], size), np.bincount(flat, weight[owner], size)
     share = all_of / len(features)
     apart = good / kept - (all_of - good) / rejected
-    telling = np.abs(apart) > least_z * np.sqrt(np.maximum(share * (1 - share), 1 / len(features)) * (1 / kept + 1 / rejected))
+    telling = np.abs(apart) > least_z * np.sqrt(np.maximum(share * (1 - share), 1 / len(features)) * (weight**2 @ keep / kept**2 + weight**2 @ (1 - keep) / rejected**2))
     used = telling[flat]
     flat, owner = flat[used], owner[used]
     weights, bias, pace = np.zeros(size), float(np.log(kept / rejected)), np.full(size, 1e-8)
     pace_bias = 1e-8
     for _ in range(rounds):
         score = np.bincount(owner, weights[flat], len(features)) + bias
-        wrong = keep - 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+        wrong = weight * (keep - 1 / (1 + np.exp(-np.clip(score, -30, 30))))
         step = np.bincount(flat, wrong[owner], size) - 0.5 * weights
         pace += step**2
         pace_bias += wrong.sum() ** 2
@@ -139,8 +148,9 @@ def judge(docs: DataFrame, labels: DataFrame | None = None, *, key: str = "doc_i
     votes on some documents; a vote is to keep what is of quality and not
     toxic, and a null in either column is no opinion.  Where a document is
     labelled twice, a vote to reject wins.  All documents' vote patterns are
-    counted; the scorer is trained on about ``train_documents`` of those with a
-    reviewer's vote (of all, if there is none), chosen by a hash of the key.
+    counted; the scorer is trained on about ``train_documents``, chosen by a
+    hash of the key: up to three quarters have a reviewer's vote, the rest are
+    drawn from all documents.
 
     Every row stays, with its other columns.  A null text is empty; an empty
     text gets the scorer's bias.  An empty table gives an empty one.
@@ -154,9 +164,11 @@ def judge(docs: DataFrame, labels: DataFrame | None = None, *, key: str = "doc_i
     else:
         vote = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), REJECT).when((F.col("quality") == 1) & (F.col("toxic") == 0), KEEP)
         votes = labels.groupBy(F.col(key).alias("doc")).agg(F.min(vote).alias("reviewer"))
-    labelled = votes.join(texts.select("doc"), "doc", "left_semi").where(F.col("reviewer") != NO_OPINION).count()
-    total = labelled or texts.count()
-    slot, slots = F.pmod(F.xxhash64("doc"), F.lit(1 << 30)), min(1 << 30, (train_documents << 30) // max(1, total))
+    reviewed = votes.join(texts.select("doc"), "doc", "left_semi").where(F.col("reviewer") != NO_OPINION)
+    n_reviewed, slot = reviewed.count(), F.pmod(F.xxhash64("doc"), F.lit(1 << 30))
+    of_reviewed = min(n_reviewed, train_documents * 3 // 4)
+    drawn = slot < min(1 << 30, ((train_documents - of_reviewed) << 30) // max(1, texts.count()))
+    chosen = reviewed.where(slot < (of_reviewed << 30) // max(1, n_reviewed)).select("doc", F.lit(True).alias("chosen"))  # few enough to go to every task
 
     def vote_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,15 +181,17 @@ def judge(docs: DataFrame, labels: DataFrame | None = None, *, key: str = "doc_i
                 at += n
 
     schema = T.StructType([texts.schema["doc"], T.StructField("votes", T.LongType()), T.StructField("features", T.ArrayType(T.IntegerType()))])
-    seen = texts.select("doc", "text", (slot < slots).alias("sampled")).mapInArrow(vote_all, schema)
+    seen = texts.join(F.broadcast(chosen), "doc", "left").select("doc", "text", (F.col("chosen").isNotNull() | drawn).alias("sampled")).mapInArrow(vote_all, schema)
     seen = saved(seen.join(votes, "doc", "left").fillna(NO_OPINION, ["reviewer"]), "votes")
     patterns = seen.groupBy("votes", "reviewer").count().collect()  # 3^6 patterns at most
     decoded = np.array([[*(r["votes"] // 3 ** np.arange(len(LABELLERS) - 1) % 3), r["reviewer"]] for r in patterns]).reshape(-1, len(LABELLERS))
     probability = dict(zip([(r["votes"], r["reviewer"]) for r in patterns], keep_probabilities(decoded, np.array([r["count"] for r in patterns], float))[0])) if patterns else {}
-    sample = seen.where(F.col("features").isNotNull() & ((F.col("reviewer") != NO_OPINION) | F.lit(not labelled))).orderBy("doc").select("votes", "reviewer", "features").toArrow()
+    sample = seen.where(F.col("features").isNotNull()).orderBy("doc").select("votes", "reviewer", "features").toArrow()
     features = [np.asarray(x.values) for x in sample.column("features")]
     keep = np.array([probability[v] for v in zip(sample.column("votes").to_pylist(), sample.column("reviewer").to_pylist())], float)
-    scorer = spark.sparkContext.broadcast(fit_scorer(features, keep))
+    others = np.asarray(sample.column("reviewer")) == NO_OPINION
+    weight = np.where(others, min(1, OTHERS_COUNT_AS / max(1, others.sum())), 1.0)
+    scorer = spark.sparkContext.broadcast(fit_scorer(features, keep, weight))
     judged = pa.struct([("score", pa.float64()), ("keep", pa.bool_())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

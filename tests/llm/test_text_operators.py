@@ -210,6 +210,13 @@ def test_classifier_without_labels_and_with_odd_texts(spark):
     assert quality.judge(docs(spark, ODD_TEXTS).limit(0), into="verdict").count() == 0
 
 
+def test_classifier_with_few_reviews(spark):
+    texts = [" ".join(w.upper() + "!!" if i % 3 == 2 else w for w in prose(3000 + i, 60, 800)) for i in range(900)]
+    labels = spark.createDataFrame([(i, int(i % 3 != 2), 0) for i in range(12)], "doc_id bigint, quality int, toxic int")
+    rows = quality.judge(docs(spark, texts), labels, into="verdict").collect()
+    assert np.mean([r.verdict.keep == (r.doc_id % 3 != 2) for r in rows]) > 0.98
+
+
 # pages
 
 def test_main_text_of_a_page():
