@@ -12,7 +12,7 @@ from seekframe.operators import aggregate as ag
 from seekframe.operators import reducers as rd
 from seekframe.plans import listing_aggregates as la
 
-from conftest import duck_for, rows_of_duck, rows_of_spark
+from comparing import duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
     (la.reduce_count, la.LISTINGS_PER_CATEGORY_SQL),

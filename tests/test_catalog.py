@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck_for, rows_of_duck, rows_of_spark
+from comparing import duck_for, rows_of_duck, rows_of_spark
 from seekframe.plans import listing_catalog as lc
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from seekframe.plans import listing_filters as lf
 
-from conftest import duck_for, rows_of_duck, rows_of_spark
+from comparing import duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
     (lf.filter_int_in, lf.DISCOUNT_IN_SET_SQL),

@@ -9,7 +9,7 @@ from seekframe.plans import member_index as mi
 from seekframe.plans import request_log as rl
 from seekframe.plans.member_index import _fold_sql_members
 
-from conftest import duck_for, rows_of_duck, rows_of_spark
+from comparing import duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
     (li.listing_index_build, li.LISTING_SEARCH_TABLE_SQL),

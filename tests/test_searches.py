@@ -7,7 +7,7 @@ import random
 import re
 
 import pytest
-from conftest import duck_for, rows_of_duck, rows_of_spark
+from comparing import duck_for, rows_of_duck, rows_of_spark
 from pyspark.sql import functions as F
 from seekframe.functions import text as tx
 from seekframe.functions.stem import stem

@@ -11,7 +11,7 @@ from seekframe.functions import stem as st
 from seekframe.functions import text as tx
 from seekframe.plans import listing_text as lt
 
-from conftest import duck_for, rows_of_duck, rows_of_spark
+from comparing import duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
     (lt.text_tokenize, lt.TOKENS_SQL),
