@@ -10,8 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seekframe.llm import bpe, decontaminate, html, jaccard, quality, suffixes, tokenfile, topk
-from seekframe.llm.tables import read_table
+from seekframe.llm import bpe, decontaminate, html, jaccard, quality, suffixes, tokenfile, topk, warc, whitening
+from seekframe.llm.tables import read_table, saved
+from seekframe.sources import storage
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -70,3 +71,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors of highest inner product for every hundredth id, among all others."""
     return topk.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first eight whitened components, with the
+    components' shares of variance and how far the result is from white."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    white = saved(whitening.whiten(vectors, offset=100_000, components=8).select("vec_id", "white"), "white_vectors")
+    one_by_one = white.select("vec_id", "white.n", "white.deviation", F.posexplode(F.arrays_zip("white.whitened", "white.explained")).alias("at", "on"))
+    return one_by_one.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "on.whitened", "on.explained",
+        F.lit(whitening.identity_error(white)).cast("double").alias("identity_error"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, repeated payloads once, and read the
+    records back: size and digest of each payload, and what a record refers to."""
+    folder = storage.new_run_dir(spark, "web_archive")
+    warc.write_pages(read_table(spark, data_dir, "pages"), folder)
+    return warc.archived_payloads(spark, folder)

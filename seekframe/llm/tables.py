@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seekframe.sources import storage
 
@@ -30,3 +31,31 @@ def unused_name(df: DataFrame, base: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+#: Keys with at least this part of all rows are joined by broadcast; there are no more of them than this.
+HOT_KEYS = 4096
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, times: str) -> DataFrame:
+    """Left join of ``rows`` with ``facts``, which has a row for each key and in
+    ``times`` how many rows have it.
+
+    Keys that many rows share would meet in one task of a shuffle.  At most
+    HOT_KEYS keys can each hold a share of 1 / HOT_KEYS of the rows, so those
+    are broadcast and their rows stay where they are.
+    """
+    facts = saved(facts, "facts")
+    total = facts.agg(F.coalesce(F.sum(times), F.lit(0))).first()[0]
+    is_hot = F.col(times) * HOT_KEYS >= total
+    hot = F.broadcast(facts.where(is_hot))
+    rest = rows.join(hot, key, "left_anti").join(facts.where(~is_hot), key, "left")
+    return rows.join(hot, key).unionByName(rest)
+
+
+def shared_file(uri: str) -> tuple[pafs.FileSystem, str]:
+    """Arrow's file system for a path as Spark writes it, and the path in it."""
+    for scheme in ("s3a://", "s3n://"):
+        if uri.startswith(scheme):
+            uri = "s3://" + uri.removeprefix(scheme)
+    return pafs.FileSystem.from_uri(uri)
