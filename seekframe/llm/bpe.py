@@ -56,6 +56,7 @@ class PairEncoder(PieceEncoder):
         special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (vocabulary | special).items()}
         self.special = special
+        self.special_ids = {t: np.int32(i).tobytes() for t, i in special.items()}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         letters = byte_letters()
@@ -66,8 +67,6 @@ class PairEncoder(PieceEncoder):
         keys = np.array([vocabulary[a] * self.base + vocabulary[b] for a, b in merges])
         order = np.argsort(keys, kind="stable")
         self.pairs, self.rank, self.merged = keys[order], order, np.array([vocabulary[a + b] for a, b in merges])
-        self.special_ids = {t: np.int32(i).tobytes() for t, i in special.items()}
-        self.words = dict(self.special_ids)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair, NONE for pairs that never merge."""
@@ -150,11 +149,9 @@ class PairEncoder(PieceEncoder):
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         split = [self.split(p) for p in pieces]
-        if len(self.words) > self.REMEMBERED:
-            self.words = dict(self.special_ids)
-        words = list({w for ws in split for w in ws if w not in self.words})
-        self.words.update(zip(words, self.merge_words([w.encode() for w in words])))
-        return [b"".join([self.words[w] for w in ws]) for ws in split]
+        plain = list({w for ws in split for w in ws if w not in self.special})
+        ids = dict(zip(plain, self.merge_words([w.encode() for w in plain]))) | self.special_ids
+        return [ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws]) for ws in split]
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The tokens of each list joined by spaces; special tokens stay."""

@@ -63,7 +63,7 @@ class Texts(NamedTuple):
     offsets: np.ndarray
 
 
-def text_blocks(column: pa.Array, max_bytes: int = 1 << 21) -> Iterator[Texts]:
+def text_blocks(column: pa.Array, max_bytes: int = 1 << 19) -> Iterator[Texts]:
     """Split a string column into runs of rows of about ``max_bytes`` (always
     whole texts, so one long text may exceed it).  A null text is empty."""
     if isinstance(column, pa.ChunkedArray):

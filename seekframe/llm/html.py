@@ -4,7 +4,7 @@ A page is read as a stream of parser events and cut into lines at block
 elements.  Each line has a text-to-tag ratio; the ratios are smoothed by a
 Gaussian over neighbouring lines and clustered by a threshold into content and
 the rest.  The regions of a page that hold content are its article and main
-elements and long lines outside them, or else the smallest element around all
+elements and regions outside them that hold much text, or else the smallest element around all
 content lines.  The result is all text from the title or first region to the end
 of the last, short lines included, outside menus, notices, adverts, forms,
 comments and the like.
@@ -13,6 +13,7 @@ comments and the like.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,8 +31,11 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 REPEATS = frozenset("li dt dd tr td th option".split())
 #: Elements that hold one piece of text and are no region of a page.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tr td th figure figcaption".split()) | INLINE
+CODE = frozenset(("pre", "code"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = frozenset(("article", "main"))
+#: A region outside the articles is content if it holds at least this part of the longest article's text.
+REGION_SHARE = 0.25
 ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu menubar".split())
 #: Words that name boilerplate in a class or id; those of TOPICS are also what articles write about, and so turn up in ids made from their headings.
 TOPICS = r"alert|consent|header|notices?|navigation|login|related|replies|respond|sharing|share|social|banner|foot|comment|menus?|promotions?|sponsors|signup|subscribe"
@@ -79,13 +83,17 @@ class Lines(HTMLParser):
     def leave(self, name: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == name:
-                self.end_line()
+                if any(x[0] not in INLINE for x in self.open[i:]):
+                    self.end_line()
                 del self.open[i:]
                 return
 
     def handle_starttag(self, name: str, attributes: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        if name in INLINE and not attributes or name == "a":
+        inside = bool(self.open) and self.open[-1][2]  # of boilerplate, where each end tag must find its own start
+        if name == "a" and any(x[0] == "a" for x in self.open):
+            self.leave("a")
+        if name in INLINE and not attributes and not inside and name != "code":
             return
         if name == "br":
             self.text.append(" ")
@@ -95,12 +103,14 @@ class Lines(HTMLParser):
         names = (given.get("class") or "").split()
         if name not in HEADINGS:  # a heading's id is made from its text
             names += (given.get("id") or "").split()
-        named = 0 if name in ("html", "body", "main") else boilerplate_name(names, in_article)
+        # classes of code say what its words are in the language
+        in_code = name in CODE or any(x[0] in CODE for x in self.open)
+        named = 0 if name in ("html", "body", "main") or in_code else boilerplate_name(names, in_article)
         outside = (
             name in OUTSIDE and not (name == "header" and in_article) or "hidden" in given
             or (given.get("role") or "").lower() in ROLES or named == SURE
         )
-        if name in INLINE and not outside:
+        if name in INLINE and not outside and not inside and name != "code":
             return
         if name not in INLINE:
             self.end_line()
@@ -169,7 +179,14 @@ def content_range(page: Lines, long: np.ndarray, content: np.ndarray) -> tuple[i
     content = content | long
     articles = {next(n for n in around[i] if page.names[n] in ARTICLES) for i in np.flatnonzero(content) if ARTICLES & set(kinds[i])}
     if articles:
-        held = [i for i, numbers in enumerate(around) if long[i] or articles & set(numbers)]
+        size = Counter()
+        for (text, _, _), numbers in zip(page.lines, around):
+            size.update(dict.fromkeys(numbers, len(text)))
+        least = REGION_SHARE * max(size[n] for n in articles)
+        # the widest element around a line that holds no article is its region
+        above = {n for i, numbers in enumerate(around) if articles & set(numbers) for n in numbers}
+        region = [next((n for n in numbers if n not in above), numbers[-1]) for numbers in around]
+        held = [i for i, numbers in enumerate(around) if articles & set(numbers) or long[i] and (size[region[i]] if region[i] not in above else len(page.lines[i][0])) >= least]
     else:
         common = set.intersection(*(set(around[i]) for i in np.flatnonzero(content)))
         region = max(n for n in common if page.names[n] not in TEXT_BLOCKS)

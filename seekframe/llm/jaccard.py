@@ -47,6 +47,8 @@ CELL_BITS = 18
 PARITIES = 256
 #: Members that one task compares at once.
 REGION_MEMBERS = 10_000
+#: Shingles that one task compares at once; it needs about 60 bytes for each, or 100 MB.
+REGION_SHINGLES = 1_600_000
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -135,29 +137,53 @@ def possible_members(table: pa.Table, percent: int) -> pa.Table:
 
 
 def region_links(table: pa.Table, percent: int) -> pa.Table:
-    """Spanning forest of the links among the documents of one region."""
+    """Spanning forest of the links among the documents of one region.
+
+    Linked sets are of similar size, so members are compared in windows of
+    sizes; windows overlap, and each link lies in one of them."""
     keys, sets = table.column("doc").combine_chunks(), [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
-    pivot = sets[int(np.argmax(np.asarray(table.column("is_pivot"))))]  # or the first, if the pivot itself is gone
-    apart = [np.setxor1d(x, pivot, assume_unique=True) for x in sets]
-    size, far = np.array([len(x) for x in sets]), np.array([len(x) for x in apart])
-    element = np.unique(np.concatenate(apart), return_inverse=True)[1]
-    owner = np.repeat(np.arange(len(sets)), far)
-    holders = owner[np.argsort(element, kind="stable")]
-    begin = np.concatenate([[0], np.cumsum(np.bincount(element))]) if len(element) else np.zeros(1, np.int64)
-    count, own = np.diff(begin), np.split(element, np.cumsum(far)[:-1])
-    group = np.arange(len(sets))
-    for i in range(len(sets)):
-        many = count[own[i]]
-        place = np.repeat(begin[own[i]] - np.cumsum(many) + many, many) + np.arange(many.sum())
-        shared = np.bincount(holders[place], minlength=len(sets))
-        both = (size[i] + size - (far[i] + far - 2 * shared)) // 2
-        connect(group, np.flatnonzero(100 * both >= percent * (size[i] + size - both)))
+    size, group = np.array([len(x) for x in sets]), np.arange(len(sets))
+    order, begin = np.argsort(size, kind="stable"), 0
+    ranked = size[order]
+    while begin < len(sets):
+        end = int(np.searchsorted(ranked * percent**2, 10_000 * ranked[begin], "right"))
+        link_window(order[begin:end], sets, size, group, percent)
+        if end == len(sets):
+            break
+        begin = int(np.searchsorted(ranked * percent, 100 * ranked[begin], "right"))
     moved = np.flatnonzero(group != np.arange(len(sets)))
     return pa.table({"a": keys.take(pa.array(moved)), "b": keys.take(pa.array(group[moved]))})
 
 
+def link_window(members: np.ndarray, sets: list[np.ndarray], size: np.ndarray, group: np.ndarray, percent: int) -> None:
+    """Connect the linked ``members`` in ``group``, by their differences from the
+    one of middle size, or from the empty set if that is nearer to them."""
+    pivot, size = sets[members[len(members) // 2]], size[members]
+    apart = [np.setxor1d(sets[i], pivot, assume_unique=True) for i in members.tolist()]
+    if sum(map(len, apart)) > size.sum():
+        apart = [sets[i] for i in members.tolist()]
+    far = np.array([len(x) for x in apart])
+    ends, flat = np.cumsum(far), np.concatenate(apart)
+    del apart
+    order = np.argsort(flat)
+    flat = flat[order]
+    first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]])) if len(flat) else np.zeros(0, np.int64)
+    del flat
+    count = np.diff(first, append=len(order))
+    element = np.empty(len(order), np.int32)
+    element[order] = np.repeat(np.arange(len(first), dtype=np.int32), count)
+    holders = np.repeat(np.arange(len(members), dtype=np.int32), far)[order]
+    del order
+    for i, own in enumerate(np.split(element, ends[:-1])):
+        many = count[own]
+        place = np.repeat(first[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        shared = np.bincount(holders[place], minlength=len(members))
+        both = (size[i] + size - (far[i] + far - 2 * shared)) // 2
+        connect(group, members[100 * both >= percent * (size[i] + size - both)])
+
+
 def similar_documents(
-    docs: DataFrame, *, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80, region_shingles: int = 4_000_000,
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80, region_shingles: int = REGION_SHINGLES,
 ) -> DataFrame:
     """Groups of documents connected by links, where two documents link if
     their sets of ``width``-word shingles have a Jaccard similarity of at least
@@ -207,7 +233,7 @@ def similar_documents(
         known = regions.join(large, "pivot", "left_anti").join(described.select("doc", "parities"), "doc").select("pivot", "doc", "n", "parities")
         members = saved(known.groupBy("pivot").applyInArrow(lambda table: possible_members(table, percent), member), "regions")
         sets = sets_of(texts, members.select("doc").union(regions.join(large, "pivot").select("doc")), width)
-        compared = joined_regions(members, region_shingles).join(sets, "doc").select("pivot", "doc", (F.col("pivot") == F.col("doc")).alias("is_pivot"), "shingles")
+        compared = joined_regions(members, region_shingles).join(sets, "doc").select("pivot", "doc", "shingles")
         links.append(compared.groupBy("pivot").applyInArrow(lambda table: region_links(table, percent), edge))
         if large.isEmpty():
             break

@@ -17,19 +17,20 @@ Document starts count from the file's first id and end with the file's total.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from seekframe.llm.pieces import PieceEncoder, slices
-from seekframe.llm.tables import saved
+from seekframe.llm.tables import saved, shared_file
 from seekframe.sources import storage
 
 MAGIC = b"IDBLOCKS"
@@ -130,12 +131,16 @@ class LibraryEncoder(PieceEncoder):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        together = self.tokenizer.encode("a b\nc", add_special_tokens=False).ids
-        self.by_piece = together == [i for x in "abc" for i in self.tokenizer.encode(x, add_special_tokens=False).ids]
+        self.by_piece = self.ids("a b\nc") == [i for x in "abc" for i in self.ids(x)]
+        self.fold = self.ids("The (DOG)") == self.ids("the (dog)")
+        self.cut_plain = all(self.ids(x) == [i for part in re.findall("[A-Za-z]+|[^A-Za-z]+", x) for i in self.ids(part)] for x in ("a,B)", "the1st", "x=y_z.", "(ab)12-cd;"))
         self.top = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
 
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.int32).tobytes() for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [array("i", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def encode(self, column: pa.Array) -> pa.Array:
         if self.by_piece:
@@ -178,10 +183,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, key:
             for part in slices(batch):
                 if writer is None:
                     first = part.column(0)[0].as_py()
-                    system, path = pafs.FileSystem.from_uri(folder)
+                    system, path = shared_file(folder)
                     system.create_dir(path, recursive=True)
-                    file = f"{folder}/{uuid.uuid4().hex}.ids"
-                    sink = pafs.FileSystem.from_uri(file)[0].open_output_stream(pafs.FileSystem.from_uri(file)[1])
+                    name_of_file = f"{uuid.uuid4().hex}.ids"
+                    file, sink = f"{folder}/{name_of_file}", system.open_output_stream(f"{path}/{name_of_file}")
                     writer = TokenWriter(sink, bits)
                 found = own.encode(part.column(1))
                 ids, ends = np.asarray(found.values), np.asarray(found.offsets)[1:]
@@ -209,7 +214,7 @@ def read_token_files(files: DataFrame, *, key: str = "doc_id") -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                system, path = pafs.FileSystem.from_uri(row["file"])
+                system, path = shared_file(row["file"])
                 with system.open_input_file(path) as source:
                     held = TokenReader(source)
                     document = 0

@@ -155,10 +155,12 @@ def test_components_of_a_path_and_repeated_edges(spark):
 
 # repeated strings
 
-@pytest.mark.parametrize("length", [12, 100])
-def test_repeats_equal_brute_force(spark, length):
+@pytest.mark.parametrize(("length", "hot"), [(12, 20_000), (100, 20_000), (12, 4), (100, 4)])
+def test_repeats_equal_brute_force(spark, monkeypatch, length, hot):
+    monkeypatch.setattr(suffixes, "HOT_TIMES", hot)  # so few make a gram one that is filed string by string
     shared = " ".join(prose(9, 40))
     texts = [None, "", "é" * 70, shared, "x" * 400, "start " + shared + " end", shared, "ö" + "é" * 70, "ab" * 130 + shared[50:190] + "ab" * 90]
+    texts += [" ".join(prose(20 + i, i)) + shared[i : 200 - i] + " ".join(prose(40 + i, i)) for i in range(12)]
     seen, want = set(), []
     for text in texts:
         data = (text or "").encode()
@@ -173,15 +175,24 @@ def test_repeats_equal_brute_force(spark, length):
     assert got[0].kept == "k"
 
 
+def test_repeats_of_repeated_rows_and_missing_keys(spark):
+    one, two, three = (" ".join(prose(i, 50)) for i in range(3))
+    rows = [(1, one), (1, one), (2, two), (2, three), (3, three + one), (None, one), (None, two), (4, None), (4, None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted(((r.doc_id or 0, r.text or "", r.kept.text) for r in suffixes.without_repeats(table.repartition(4)).collect()))
+    assert got == sorted([(1, one, one), (1, one, one), (2, two, two), (2, three, three), (3, three + one, ""), (0, one, one), (0, two, two), (4, "", ""), (4, "", "")])
+    assert suffixes.without_repeats(table.limit(0)).count() == 0
+
+
 def test_merge_carries_prefixes():
     runs = [["a", "ab", "abc", "b"], ["ab", "abd", "c"], ["abc"], []]
 
     def coded(words):
         shared = [0, *(len(os.path.commonprefix(p)) for p in zip(words, words[1:]))]
         n = len(words)
-        return {"shared": shared[:n], "rest": [w[s:].encode() for w, s in zip(words, shared)], "before": [b""] * n, "doc": [0] * n, "start": [0] * n}
+        return {"shared": shared[:n], "rest": [w[s:].encode() for w, s in zip(words, shared)], "before": [b""] * n, "doc": [0] * n, "copy": [0] * n, "start": [0] * n}
 
-    got = [(shared, entry[3].decode()) for shared, entry in suffixes.merged([suffixes.Run(coded(r)) for r in runs])]
+    got = [(shared, entry.suffix.decode()) for shared, entry in suffixes.merged([suffixes.Run(coded(r)) for r in runs])]
     words = sorted(w for r in runs for w in r)
     assert got == [(len(os.path.commonprefix(p)), p[1]) for p in zip(["", *words], words)]
 
@@ -245,6 +256,17 @@ def test_main_text_keeps_sections_named_after_their_headings():
     assert html.main_text(page.replace("article>", "div>").replace('id="notice"', "")) == want
 
 
+def test_main_text_leaves_out_marked_adverts_and_notices():
+    # pages made up for the test
+    text = [" ".join(prose(i, 90)) for i in range(3)]
+    assert html.main_text(f'<p>{text[0]} <span class="ad">Buy <span>now</span> <b>so</b> cheap</span>and more.</p>') == f"{text[0]} and more."
+    assert html.main_text(f'<article><p>{text[0]}</p><a class="ad" href="x">Buy <i>shoes</i></a><p>{text[1]}</p><a id="x" href="y">Read on</a></article>') == f"{text[0]} {text[1]} Read on"
+    notice = " ".join(prose(9, 25))
+    assert html.main_text(f"<body><article><h1>T</h1><p>{text[0]}</p><p>{text[1]}</p></article><p>Share</p><div>{notice}</div></body>") == f"T {text[0]} {text[1]}"
+    code = '<pre><code><span class="token comment"># why</span>\nx = <span class="notice">1</span></code></pre><p>Use <code>x</code>, <code class="ad">y</code>.</p>'
+    assert html.main_text(f"<body><p>{text[0]}</p>{code}<p>{text[1]}</p></body>") == f"{text[0]} # why x = 1 Use x, y. {text[1]}"
+
+
 # conversations
 
 def test_conversations_read_back(spark):
@@ -290,6 +312,12 @@ def test_top_k_of_few_vectors_and_of_ten_copies(spark):
     assert [(r.vec_id, r.score) for r in got] == [(i, 18) for i in range(10) if i != 4] + [(12, 9)]
 
 
+def test_top_k_without_queries(spark):
+    rows = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(5)], "vec_id bigint, embedding array<double>")
+    assert topk.top_k(rows, rows.vec_id > 9).count() == 0
+    assert topk.top_k(rows.limit(0), rows.vec_id > 0).count() == 0
+
+
 # licences
 
 def test_licences_and_directories(spark):
