@@ -10,20 +10,21 @@ after the first starts with the conversation's system turn and as many of the
 turns before it as fit the history budget.  Loss spans mark the assistant
 texts a window holds for the first time, so every target is learnt once.
 
-Everything runs in Spark's SQL functions.  A long conversation is cut into
-groups of consecutive turn numbers, so no task holds it whole.
+Everything runs in Spark's SQL functions.  A long conversation is cut into parts
+of equal numbers of tokens, so no task holds it whole; a part also gets the
+turns before it that its first window may repeat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: The place after the first character of a control string, of this template or a common other one: each starts with < or [ and has neither inside.
 INSIDE = r"(?<=[<\[])(?=\\*(?:\|(?:turn|text|end|im_start|im_end|endoftext|startoftext)\|>|/?s>|/?INST\]))"
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
-#: Turn numbers in a group, and how many numbers back a window's history may reach.
-GROUP, REACH = 256, 8
+#: Turn numbers whose tokens are added up together, and how many budgets of tokens make a part of a conversation.
+GROUP, PART_BUDGETS = 256, 32
 
 PLAIN_TURN = "struct<turn: bigint, role: string, text: string, tokens: bigint>"
 WINDOW = f"struct<repeated: array<{PLAIN_TURN}>, own: array<{PLAIN_TURN}>, used: bigint>"
@@ -42,6 +43,26 @@ def token_estimate(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{M}]+|\p{N}+|[^\s\p{L}\p{M}\p{N}]")).cast("bigint")
 
 
+def placed_turns(rows: DataFrame, part_tokens: int, history: int) -> DataFrame:
+    """``rows`` with ``to``, the part of its conversation a turn belongs to
+    (``own``), by how many tokens come before it, and perhaps the next part,
+    whose first window may repeat it.
+
+    Tokens are added up for groups of turn numbers first, so no task sorts a
+    long conversation whole."""
+    rows = rows.withColumn("group", F.coalesce(F.floor(F.col("turn") / GROUP), F.lit(-(1 << 60))))
+    earlier = Window.partitionBy("conv_id").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = rows.groupBy("conv_id", "group").agg(F.sum("turn_data.tokens").alias("tokens"))
+    groups = groups.select(F.col("conv_id").alias("of"), F.col("group").alias("at"), F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("conv_id", "group").orderBy("turn_data").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("before") + F.coalesce(F.sum("turn_data.tokens").over(inside), F.lit(0))
+    known = rows.join(groups, rows["conv_id"].eqNullSafe(groups["of"]) & (rows["group"] == groups["at"])).withColumn("start", start)
+    part = F.floor(F.col("start") / part_tokens)
+    to = lambda part, own: F.struct(part.alias("part"), F.lit(own).alias("own"))
+    both = F.when(F.col("start") >= (part + 1) * part_tokens - history, F.array(to(part, True), to(part + 1, False))).otherwise(F.array(to(part, True)))
+    return known.select("conv_id", "turn_data", F.explode(both).alias("to"))
+
+
 def format_conversations(turns: DataFrame, *, budget: int = 2048, history: int = 256, tokens: Column | None = None) -> DataFrame:
     """Windows of the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -50,8 +71,9 @@ def format_conversations(turns: DataFrame, *, budget: int = 2048, history: int =
     ``loss``, the spans (``start``, ``end``) of code points to learn.
 
     A window holds at most ``budget`` tokens, repeated turns included, unless
-    one turn (with the system turn) is longer: turns are never cut.  Tokens are
-    those of ``tokens``, a column over ``text``, or else estimated.
+    one turn (with the system turn) is longer: turns are never cut.  Up to
+    ``history`` tokens are turns of before, as many as fit.  Tokens are those of
+    ``tokens``, a column over ``text``, or else estimated; a turn counts as one at least.
 
     Every row of ``turns`` is written: a null role or text as an empty one,
     turns with the same number by role and text, those without a number first.
@@ -60,19 +82,17 @@ def format_conversations(turns: DataFrame, *, budget: int = 2048, history: int =
     rows = turns.select(
         "conv_id", F.col("turn").cast("bigint").alias("turn"), F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumn("turn_data", F.struct("turn", "role", "text", (token_estimate(F.col("text")) if tokens is None else tokens).alias("tokens")).cast(PLAIN_TURN))
-    part = F.coalesce(F.floor(F.col("turn") / GROUP), F.lit(-(1 << 60)))
-    near_end = F.pmod("turn", F.lit(GROUP)) >= GROUP - REACH
-    filed = rows.select("conv_id", "turn_data", F.explode(F.when(near_end, F.array(F.struct(part.alias("part"), F.lit(True).alias("own")), F.struct((part + 1).alias("part"), F.lit(False).alias("own"))))
-                        .otherwise(F.array(F.struct(part.alias("part"), F.lit(True).alias("own"))))).alias("to"))
+    counted = F.greatest(F.lit(1), token_estimate(F.col("text")) if tokens is None else tokens)
+    rows = rows.withColumn("turn_data", F.struct("turn", "role", "text", counted.alias("tokens")).cast(PLAIN_TURN))
+    filed = placed_turns(rows, PART_BUDGETS * budget, history)
     groups = filed.groupBy("conv_id", F.col("to.part").alias("part")).agg(F.array_sort(F.collect_list(F.struct("turn_data", F.col("to.own").alias("own")))).alias("turns"), F.bool_or("to.own").alias("any"))
     system = rows.where("role = 'system'").groupBy("conv_id").agg(F.min("turn_data").alias("system"))
     groups = groups.where("any").join(system, "conv_id", "left")
     room = F.greatest(F.lit(1), budget - history - F.coalesce("system.tokens", F.lit(0)))
 
-    def recent(done: Column, turn: Column) -> Column:
-        """The last turns before ``turn`` that fit the history budget."""
-        near = F.filter(F.concat(done["window"]["repeated"], done["window"]["own"]), lambda t: t["turn"] >= turn["turn"] - REACH)
+    def recent(done: Column) -> Column:
+        """The last turns so far that fit the history budget."""
+        near = F.concat(done["window"]["repeated"], done["window"]["own"])
         start = F.struct(F.array().cast(f"array<{PLAIN_TURN}>").alias("kept"), F.lit(0).cast("bigint").alias("tokens"))
         return F.aggregate(F.reverse(near), start, lambda a, t: F.struct(
             F.when(a["tokens"] + t["tokens"] <= history, F.concat(F.array(t), a["kept"])).otherwise(a["kept"]).alias("kept"),
@@ -86,7 +106,7 @@ def format_conversations(turns: DataFrame, *, budget: int = 2048, history: int =
         begins = (F.size(now["own"]) > 0) & (now["used"] + turn["tokens"] > room)
         fits = window(now["repeated"], F.concat(now["own"], F.array(turn)), now["used"] + turn["tokens"])
         before = window(F.concat(now["repeated"], F.array(turn)), now["own"], now["used"])
-        first = window(recent(done, turn), F.array(turn), turn["tokens"])
+        first = window(recent(done), F.array(turn), turn["tokens"])
         return F.struct(
             F.when(item["own"] & begins, F.concat(done["done"], F.array(now))).otherwise(done["done"]).alias("done"),
             F.when(~item["own"], before).when(begins | (F.size(now["own"]) == 0), first).otherwise(fits).alias("window"))

@@ -287,6 +287,20 @@ def test_conversations_read_back(spark):
     assert digest.turns_sha256 == hashlib.sha256(b"user\n<|text|>\n").hexdigest()
 
 
+@pytest.mark.parametrize("step", [1, 10])
+def test_windows_keep_to_their_budgets(spark, step):
+    rows = [(1, 0, "system", "be brief")] + [(1, step * i, ["assistant", "user"][i % 2], " ".join(["word"] * (1 + i % 3))) for i in range(1, 900)]
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), budget=60, history=25).orderBy("place").collect()
+    size = lambda turns: sum(len(t.split("<|text|>")[1].split()) for t in turns)
+    held = [w.text.split("<|end|>")[:-1] for w in windows]
+    assert all(size(turns) <= 60 for turns in held)
+    for turns, w, before in zip(held[1:], windows[1:], held):
+        repeated = turns[1 : w.repeated]  # the system turn comes first
+        assert turns[0] == held[0][0] and repeated == before[-len(repeated) :]
+        assert size(repeated) <= 25 < size(before[-len(repeated) - 1 :])  # one more would not fit
+    assert sum(len(turns) - w.repeated for turns, w in zip(held, windows)) == 900
+
+
 # search
 
 def test_top_k_equals_brute_force(spark):
