@@ -311,6 +311,13 @@ def part_regions(regions: DataFrame, sets: DataFrame, counts, percent: int) -> D
 
 
 def one_of_each_group(docs: DataFrame, *, key: str = "doc_id", **options) -> DataFrame:
-    """Rows of ``docs``, unchanged, whose key is the smallest of their group."""
-    first = similar_documents(docs, key=key, **options).where(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(first, key, "left_semi")
+    """Rows of ``docs``, unchanged, whose key is the smallest of their group.
+
+    Of rows with the same key one stays; rows without a key all stay."""
+    named = docs.where(F.col(key).isNotNull())
+    first = similar_documents(named, key=key, **options).where(F.col(key) == F.col("component_id")).select(key)
+    kept = named.join(first, key, "left_semi")
+    repeated = named.groupBy(key).count().where("count > 1").select(key)
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, key, "left_anti").union(kept.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.union(docs.where(F.col(key).isNull()))

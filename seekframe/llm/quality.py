@@ -1,11 +1,13 @@
 """Quality classifier trained on weak labels.
 
 Several labellers vote on each document: keep, reject, or no opinion.  They
-overlap and err.  Expectation-maximisation over the counts of vote patterns
-estimates how far each labeller can be trusted and, from that, the probability
-that a document is worth keeping.  These probabilities train a linear scorer
-over hashed words, which then judges every document, also those on which no
-labeller has an opinion.
+overlap and err.  Some look at the text's form; one scores its words, as learnt
+from a reviewer's votes on other documents; and there are the reviewer's own.
+Expectation-maximisation over the counts of vote patterns estimates how each
+labeller votes on documents worth keeping and on others, and from that the
+probability that a document is worth keeping.  These probabilities train a
+linear scorer over hashed words, which then judges every document, also those on
+which no labeller has an opinion.
 """
 
 from __future__ import annotations
@@ -21,14 +23,15 @@ from seekframe.llm import bytehash
 from seekframe.llm.decontaminate import SEPARATOR
 from seekframe.llm.tables import saved, unused_name
 
-NO_OPINION, REJECT, KEEP = 0, 1, 2
+NOT_ASKED, NO_OPINION, REJECT, KEEP = -1, 0, 1, 2
 
-#: English insults; a labeller for abusive text looks for them.
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-
-#: The reviewer is taken at their word: they alone see some kinds of abuse, on which all other labellers would outvote them.
 #: How often a labeller that has an opinion is believed right at first, and how many documents' evidence that belief is worth.
-LABELLERS = {"symbols": (0.8, 20), "capitals": (0.8, 20), "repetition": (0.8, 20), "insults": (0.9, 20), "prose": (0.6, 20), "reviewer": (0.9995, 1_000_000_000)}
+LABELLERS = {"symbols": 0.8, "capitals": 0.8, "repetition": 0.8, "prose": 0.6, "reviewer": 0.95, "words": 0.9}
+BELIEF_WEIGHT = 5
+#: The first labellers look at a text's form, the others at what it says.
+FORM_LABELLERS = 4
+#: A document's words are an opinion if they score so far from zero.
+CLEAR_SCORE = 1.0
 
 #: How many reviewed documents all others together count as in training, at most, so that enough reviews outweigh the heuristics.
 OTHERS_COUNT_AS = 500
@@ -41,20 +44,12 @@ SYMBOL = np.array([32 < i < 127 and not chr(i).isalnum() and chr(i) not in ".,;:
 
 
 class Looks(NamedTuple):
-    """For each text: its hashed features, and the votes of all labellers but the reviewer."""
+    """For each text: its hashed features, and the votes of the labellers that look at its form."""
 
     features: list[np.ndarray]
     votes: np.ndarray
 
 
-def hashed(text: str) -> int:
-    data = np.frombuffer(text.encode(), np.uint8)
-    return int(bytehash.range_hash(bytehash.prefix_sums(bytehash.BYTE_VALUES[data]), np.array([0]), np.array([len(data)]))[0])
-
-
-INSULT_HASHES = np.sort(np.array([hashed(x) for x in INSULTS], np.uint64))
-
-
 def look(column: pa.Array) -> Iterator[Looks]:
     """Features: distinct words, first five bytes of words, and the shares of
     symbols, capitals and repeated words in steps."""
@@ -64,38 +59,49 @@ def look(column: pa.Array) -> Iterator[Looks]:
         stem = bytehash.mix(bytehash.range_hash(sums, found.start, np.minimum(found.start + 5, found.end)))
         counts = [np.concatenate([[0], np.cumsum(kind[block.data])])[block.offsets] for kind in (LETTER, CAPITAL, SYMBOL)]
         letters, capitals, symbols = (np.diff(c) for c in counts)
-        features, votes = [], np.zeros((len(letters), 5), np.int8)
+        features, votes = [], np.zeros((len(letters), 4), np.int8)
         for i, (a, b) in enumerate(zip(found.of_text.tolist(), found.of_text[1:].tolist())):
             distinct = np.unique(found.hash[a:b])
             shares = (symbols[i] / max(1, symbols[i] + letters[i]), capitals[i] / max(1, letters[i]), 1 - len(distinct) / max(1, b - a))
             steps = [np.uint64(k * 64 + min(20, int(20 * x))) for k, x in enumerate(shares)]
             words = np.concatenate([distinct, stem[a:b], bytehash.mix(np.array(steps, np.uint64))])
             features.append(np.unique((words >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)))
-            insult = np.isin(distinct, INSULT_HASHES).any()
-            odd = [shares[0] > 0.1, shares[1] > 0.4, shares[2] > 0.8, insult]
-            votes[i, :4] = np.where(odd, REJECT, NO_OPINION)
-            votes[i, 4] = KEEP if b - a >= 5 and not any(odd) else NO_OPINION
+            odd = [shares[0] > 0.1, shares[1] > 0.4, shares[2] > 0.8]
+            votes[i, :3] = np.where(odd, REJECT, NO_OPINION)
+            votes[i, 3] = KEEP if b - a >= 5 and not any(odd) else NO_OPINION
         yield Looks(features, votes)
 
 
-def keep_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+def keep_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over vote patterns (rows of ``patterns``) that
-    occur ``counts`` times: each pattern's probability of KEEP, and each
-    labeller's accuracy when it has an opinion.
+    occur ``counts`` times: each pattern's probability of being worth keeping,
+    and how often each labeller votes NO_OPINION, REJECT and KEEP on documents
+    to reject (``habits[0]``) and to keep (``habits[1]``).
 
-    A labeller is measured by the other votes on the same documents, never by
-    its own, so one that votes alone cannot confirm or refute itself.
+    Documents to reject are of two kinds, ill-formed and well-formed but
+    unwanted, on which labellers vote differently: most see only one of them.
+    Having no opinion is a vote as well; NOT_ASKED says nothing.
     """
-    first, weight = np.array(list(LABELLERS.values())).T
-    side = np.where(patterns == KEEP, 1, np.where(patterns == REJECT, -1, 0))
-    measured = (side != 0) & ((side != 0).sum(axis=1, keepdims=True) > 1)
-    accuracy = first
+    right = np.array(list(LABELLERS.values()))
+    of_form = np.arange(len(right)) < FORM_LABELLERS
+    votes = patterns[:, :, None] == np.array([NO_OPINION, REJECT, KEEP])
+    usual = np.einsum("p,plv->lv", counts, votes) + 1
+    rejects = np.stack([right, np.where(of_form, 1 - right, right), 1 - right])  # ill-formed, unwanted, to keep
+    believed = usual * np.stack([np.full_like(rejects, 0.5), rejects, 1 - rejects], axis=2)
+    believed *= BELIEF_WEIGHT / believed.sum(axis=2, keepdims=True)
+    side = np.where(patterns == KEEP, 1, np.where(patterns == REJECT, -1, 0)) * np.log(right / (1 - right))
+    ill_formed, unwanted = (1 / (1 + np.exp(side @ which + 2)) for which in (of_form, ~of_form))
+    kinds = np.stack([ill_formed, (1 - ill_formed) * unwanted, (1 - ill_formed) * (1 - unwanted)])
     for _ in range(rounds):
-        evidence = side * np.log(accuracy / (1 - accuracy))
-        total = evidence.sum(axis=1, keepdims=True)
-        agreed = measured / (1 + np.exp(-side * (total - evidence)))
-        accuracy = np.clip((counts @ agreed + first * weight) / (counts @ measured + weight), 0.01, 0.9995)
-    return 1 / (1 + np.exp(-total[:, 0])), accuracy
+        seen = np.einsum("kp,plv->klv", kinds * counts, votes) + believed
+        seen[1:, of_form] = seen[1:, of_form].sum(axis=0)  # both are well-formed
+        habits = seen / seen.sum(axis=2, keepdims=True)
+        share = (kinds @ counts + 1) / (counts.sum() + 3)
+        evidence = np.einsum("plv,klv->kp", votes, np.log(habits)) + np.log(share)[:, None]
+        kinds = np.exp(evidence - evidence.max(axis=0))
+        kinds /= kinds.sum(axis=0)
+    reject = np.einsum("k,klv->lv", share[:2] / share[:2].sum(), habits[:2])
+    return kinds[2], np.stack([reject, habits[2]])
 
 
 class Scorer(NamedTuple):
@@ -108,7 +114,7 @@ class Scorer(NamedTuple):
         return np.array([self.weights[f].sum(dtype=np.float64) + self.bias for f in features])
 
 
-def fit_scorer(features: list[np.ndarray], keep: np.ndarray, weight: np.ndarray, rounds: int = 60, least_z: float = 5.0) -> Scorer:
+def fit_scorer(features: list[np.ndarray], keep: np.ndarray, weight: np.ndarray, rounds: int = 60, least_z: float = 4.0) -> Scorer:
     """Logistic regression on the features that clearly tell the two kinds
     apart; texts count by ``weight``.
 
@@ -140,6 +146,20 @@ def fit_scorer(features: list[np.ndarray], keep: np.ndarray, weight: np.ndarray,
     return Scorer(weights.astype(np.float32), float(bias))
 
 
+def words_votes(features: list[np.ndarray], reviewer: np.ndarray) -> np.ndarray:
+    """What the words of each text say, learnt from the reviewer's votes on one
+    half of the texts for the other, so that the two stay independent."""
+    votes, half = np.full(len(features), NO_OPINION), np.arange(len(features)) % 2
+    for side in (0, 1):
+        known = np.flatnonzero((half != side) & (reviewer != NOT_ASKED))
+        scorer = fit_scorer([features[i] for i in known.tolist()], (reviewer[known] == KEEP).astype(float), np.ones(len(known)))
+        if scorer.weights.any():
+            own = np.flatnonzero(half == side)
+            scores = scorer.scores([features[i] for i in own.tolist()])
+            votes[own] = np.where(scores > CLEAR_SCORE, KEEP, np.where(scores < -CLEAR_SCORE, REJECT, NO_OPINION))
+    return votes
+
+
 def judge(docs: DataFrame, labels: DataFrame | None = None, *, key: str = "doc_id", text: str = "text", into: str = "judged", train_documents: int = 20_000) -> DataFrame:
     """``docs`` with a struct column ``into`` added: ``score``, above 0 for
     documents worth keeping, and ``keep``, whether it is.
@@ -183,14 +203,21 @@ def judge(docs: DataFrame, labels: DataFrame | None = None, *, key: str = "doc_i
     schema = T.StructType([texts.schema["doc"], T.StructField("votes", T.LongType()), T.StructField("features", T.ArrayType(T.IntegerType()))])
     seen = texts.join(F.broadcast(chosen), "doc", "left").select("doc", "text", (F.col("chosen").isNotNull() | drawn).alias("sampled")).mapInArrow(vote_all, schema)
     seen = saved(seen.join(votes, "doc", "left").fillna(NO_OPINION, ["reviewer"]), "votes")
-    patterns = seen.groupBy("votes", "reviewer").count().collect()  # 3^6 patterns at most
-    decoded = np.array([[*(r["votes"] // 3 ** np.arange(len(LABELLERS) - 1) % 3), r["reviewer"]] for r in patterns]).reshape(-1, len(LABELLERS))
-    probability = dict(zip([(r["votes"], r["reviewer"]) for r in patterns], keep_probabilities(decoded, np.array([r["count"] for r in patterns], float))[0])) if patterns else {}
-    sample = seen.where(F.col("features").isNotNull()).orderBy("doc").select("votes", "reviewer", "features").toArrow()
+    sample = seen.where("features IS NOT NULL").orderBy("doc").select("votes", "reviewer", "features").toArrow()
     features = [np.asarray(x.values) for x in sample.column("features")]
-    keep = np.array([probability[v] for v in zip(sample.column("votes").to_pylist(), sample.column("reviewer").to_pylist())], float)
-    others = np.asarray(sample.column("reviewer")) == NO_OPINION
-    weight = np.where(others, min(1, OTHERS_COUNT_AS / max(1, others.sum())), 1.0)
+    others = seen.where("features IS NULL").groupBy("votes", "reviewer").count().collect()  # 3^5 patterns at most
+
+    def decoded(votes: np.ndarray, reviewer: np.ndarray, words: np.ndarray) -> np.ndarray:
+        asked = np.where(reviewer == NO_OPINION, NOT_ASKED, reviewer)
+        return np.column_stack([votes[:, None] // 3 ** np.arange(len(LABELLERS) - 2) % 3, asked, words]).astype(int)
+
+    reviewer = np.asarray(sample.column("reviewer"))
+    said = words_votes(features, np.where(reviewer == NO_OPINION, NOT_ASKED, reviewer))
+    drawn = decoded(np.asarray(sample.column("votes")), reviewer, said)
+    rest = decoded(*(np.array([r[c] for r in others], np.int64) for c in ("votes", "reviewer")), np.full(len(others), NOT_ASKED))
+    keep = keep_probabilities(np.vstack([drawn, rest]), np.array([1.0] * len(drawn) + [r["count"] for r in others]))[0][: len(drawn)]
+    unseen = reviewer == NO_OPINION
+    weight = np.where(unseen, min(1, OTHERS_COUNT_AS / max(1, unseen.sum())), 1.0)
     scorer = spark.sparkContext.broadcast(fit_scorer(features, keep, weight))
     judged = pa.struct([("score", pa.float64()), ("keep", pa.bool_())])
 

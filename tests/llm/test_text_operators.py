@@ -216,6 +216,26 @@ def test_classifier_on_held_out_documents(spark):
     assert np.mean([r.verdict.keep == (r.doc_id % 3 == 0) for r in rows]) > 0.98
 
 
+def test_habits_of_labellers_with_known_accuracy():
+    draw = np.random.RandomState(6)
+    share = np.array([0.2, 0.1, 0.7])  # ill-formed, unwanted, to keep
+    # how often each votes no opinion, reject and keep on each kind
+    form = [[0.98, 0.02, 0], [0.95, 0.05, 0], [0.99, 0.01, 0], [0.1, 0, 0.9]]
+    habits = np.array([
+        [[0.4, 0.6, 0], [0.6, 0.4, 0], [0.7, 0.3, 0], [0.8, 0.1, 0.1], [0, 0.9, 0.1], [0.3, 0.5, 0.2]],
+        [*form, [0, 0.8, 0.2], [0.1, 0.8, 0.1]], [*form, [0, 0.03, 0.97], [0.1, 0.1, 0.8]]])
+    kind = draw.choice(3, 60_000, p=share)
+    votes = (draw.rand(len(kind), 6, 1) > np.cumsum(habits, axis=2)[kind]).sum(axis=2)
+    votes[draw.rand(len(kind)) < 0.6, 4] = quality.NOT_ASKED
+    patterns, of, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    probability, found = quality.keep_probabilities(patterns, counts.astype(float))
+    assert np.abs(found - np.stack([share[:2] @ habits[:2].reshape(2, -1) / share[:2].sum(), habits[2].reshape(-1)]).reshape(2, 6, 3)).max() < 0.03
+    chance = np.log(share)[:, None] + np.where(patterns[:, :, None] == [0, 1, 2], np.log(np.maximum(habits, 1e-9))[:, None], 0).sum(axis=(2, 3))
+    right = lambda verdict: np.mean(verdict[of.reshape(-1)] == (kind == 2))
+    # as good as one who knows the habits
+    assert right(probability > 0.5) > right(np.exp(chance[2]) > np.exp(chance[:2]).sum(axis=0)) - 0.005
+
+
 def test_classifier_without_labels_and_with_odd_texts(spark):
     assert quality.judge(docs(spark, ODD_TEXTS), into="verdict").count() == len(ODD_TEXTS)
     assert quality.judge(docs(spark, ODD_TEXTS).limit(0), into="verdict").count() == 0
