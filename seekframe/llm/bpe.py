@@ -24,6 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, types as T
 
 from seekframe.llm.pieces import PieceEncoder, slices
+from seekframe.llm.tables import bound_batches, lean
 
 NONE = np.iinfo(np.int64).max
 
@@ -172,6 +173,7 @@ def encoder(name: str) -> PairEncoder:
 
 def send(docs: DataFrame, tokenizer_file: str) -> str:
     """Send the tokenizer file to the executors; the name it has there."""
+    bound_batches(docs.sparkSession)
     docs.sparkSession.sparkContext.addFile(tokenizer_file)
     return tokenizer_file.rstrip("/").rpartition("/")[2]
 
@@ -203,7 +205,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id", t
         for keys, ids, decoded in encoded(batches, name):
             yield pa.RecordBatch.from_arrays([keys, ids.cast(pa.list_(pa.int32())), decoded], schema.names)
 
-    return keyed(docs, key, text).mapInArrow(encode, schema)
+    return keyed(docs, key, text).mapInArrow(lean(encode), schema)
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,4 +224,4 @@ def token_digests(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id",
             texts = [hashlib.sha256(x.as_buffer()).hexdigest() for x in decoded]
             yield pa.RecordBatch.from_arrays([keys, pa.array(np.diff(ends).astype(np.int64)), pa.array(digests), pa.array(texts)], schema.names)
 
-    return keyed(docs, key, text).mapInArrow(digest, schema)
+    return keyed(docs, key, text).mapInArrow(lean(digest), schema)

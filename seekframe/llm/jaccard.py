@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from seekframe.llm import bytehash
 from seekframe.llm.components import connected_components
-from seekframe.llm.tables import saved
+from seekframe.llm.tables import bound_batches, lean, saved
 
 #: Words are separated by a space and the characters 9 to 13.
 SEPARATOR = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -87,7 +87,7 @@ def count_shingles(texts: DataFrame, width: int) -> np.ndarray:
         return pa.table({"part": table.column("part")[:1].cast(pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
 
     schema = "part int, counts binary"
-    counted = texts.mapInArrow(count, schema).withColumn("share", F.spark_partition_id() % 32)
+    counted = texts.mapInArrow(lean(count), schema).withColumn("share", F.spark_partition_id() % 32)
     added = counted.groupBy("part", "share").applyInArrow(add, schema).groupBy("part").applyInArrow(add, schema)
     total = np.zeros((parts, (1 << CELL_BITS) // parts), np.uint64)
     for row in added.collect():  # one row a part
@@ -198,6 +198,7 @@ def similar_documents(
     """
     texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
     context, kind = docs.sparkSession.sparkContext, docs.schema[key].dataType
+    bound_batches(docs.sparkSession)
     counts = context.broadcast(count_shingles(texts, width))
     schema = T.StructType([
         T.StructField("doc", kind), T.StructField("n", T.LongType()), T.StructField("same", T.BinaryType()),
@@ -219,7 +220,7 @@ def similar_documents(
             columns = [pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(common, pa.int64()), pa.array(rare, pa.list_(pa.int64())), pa.array(odd, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], schema.names)
 
-    described = saved(texts.mapInArrow(describe, schema), "shingles")
+    described = saved(texts.mapInArrow(lean(describe), schema), "shingles")
     classes = described.where("n > 0").groupBy("same").agg(F.min("doc").alias("doc"))
     entries = described.join(classes.select("doc"), "doc").select("doc", "n", "common", F.explode("rare").alias("shingle"))
     edge = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
@@ -283,7 +284,7 @@ def sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             batch = batch.filter(pa.array((known.value[at >> 3] >> (at & 7)) & 1 == 1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in shingle_sets(batch.column(1), width)], pa.binary())], ["doc", "shingles"])
 
-    return texts.select("doc", "text", slot.alias("slot")).mapInArrow(keep, T.StructType([texts.schema["doc"], T.StructField("shingles", T.BinaryType())]))
+    return texts.select("doc", "text", slot.alias("slot")).mapInArrow(lean(keep), T.StructType([texts.schema["doc"], T.StructField("shingles", T.BinaryType())]))
 
 
 def part_regions(regions: DataFrame, sets: DataFrame, counts, percent: int) -> DataFrame:
@@ -307,7 +308,7 @@ def part_regions(regions: DataFrame, sets: DataFrame, counts, percent: int) -> D
                 rare.append(bytehash.mix(first ^ mark).view(np.int64))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(common, pa.int64()), pa.array(linked, pa.bool_()), pa.array(rare, pa.list_(pa.int64()))], schema.names)
 
-    return pairs.mapInArrow(part, schema)
+    return pairs.mapInArrow(lean(part), schema)
 
 
 def one_of_each_group(docs: DataFrame, *, key: str = "doc_id", **options) -> DataFrame:

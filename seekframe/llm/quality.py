@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from seekframe.llm import bytehash
 from seekframe.llm.decontaminate import SEPARATOR
-from seekframe.llm.tables import saved, unused_name
+from seekframe.llm.tables import bound_batches, lean, saved, unused_name
 
 NOT_ASKED, NO_OPINION, REJECT, KEEP = -1, 0, 1, 2
 
@@ -72,7 +72,7 @@ def look(column: pa.Array) -> Iterator[Looks]:
         yield Looks(features, votes)
 
 
-def keep_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
+def keep_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 1000) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over vote patterns (rows of ``patterns``) that
     occur ``counts`` times: each pattern's probability of being worth keeping,
     and how often each labeller votes NO_OPINION, REJECT and KEEP on documents
@@ -82,6 +82,9 @@ def keep_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 1
     unwanted, on which labellers vote differently: most see only one of them.
     Having no opinion is a vote as well; NOT_ASKED says nothing.
     """
+    patterns, of = np.unique(patterns, axis=0, return_inverse=True)
+    of = of.reshape(-1)
+    counts = np.bincount(of, counts, len(patterns))
     right = np.array(list(LABELLERS.values()))
     of_form = np.arange(len(right)) < FORM_LABELLERS
     votes = patterns[:, :, None] == np.array([NO_OPINION, REJECT, KEEP])
@@ -101,7 +104,7 @@ def keep_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 1
         kinds = np.exp(evidence - evidence.max(axis=0))
         kinds /= kinds.sum(axis=0)
     reject = np.einsum("k,klv->lv", share[:2] / share[:2].sum(), habits[:2])
-    return kinds[2], np.stack([reject, habits[2]])
+    return kinds[2][of], np.stack([reject, habits[2]])
 
 
 class Scorer(NamedTuple):
@@ -177,6 +180,7 @@ def judge(docs: DataFrame, labels: DataFrame | None = None, *, key: str = "doc_i
     """
     if into != unused_name(docs, into):
         raise ValueError(f"the documents already have a column {into}")
+    bound_batches(docs.sparkSession)
     spark, names = docs.sparkSession, ["doc", "votes", "features"]
     texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
     if labels is None:
@@ -201,7 +205,7 @@ def judge(docs: DataFrame, labels: DataFrame | None = None, *, key: str = "doc_i
                 at += n
 
     schema = T.StructType([texts.schema["doc"], T.StructField("votes", T.LongType()), T.StructField("features", T.ArrayType(T.IntegerType()))])
-    seen = texts.join(F.broadcast(chosen), "doc", "left").select("doc", "text", (F.col("chosen").isNotNull() | drawn).alias("sampled")).mapInArrow(vote_all, schema)
+    seen = texts.join(F.broadcast(chosen), "doc", "left").select("doc", "text", (F.col("chosen").isNotNull() | drawn).alias("sampled")).mapInArrow(lean(vote_all), schema)
     seen = saved(seen.join(votes, "doc", "left").fillna(NO_OPINION, ["reviewer"]), "votes")
     sample = seen.where("features IS NOT NULL").orderBy("doc").select("votes", "reviewer", "features").toArrow()
     features = [np.asarray(x.values) for x in sample.column("features")]
@@ -228,7 +232,7 @@ def judge(docs: DataFrame, labels: DataFrame | None = None, *, key: str = "doc_i
             added = pa.StructArray.from_arrays([pa.array(scores), pa.array(scores > 0)], fields=list(judged))
             yield pa.RecordBatch.from_arrays([*batch.columns, added], [*batch.schema.names, into])
 
-    return docs.mapInArrow(score, docs.select("*", F.lit(None).cast("struct<score: double, keep: boolean>").alias(into)).schema)
+    return docs.mapInArrow(lean(score), docs.select("*", F.lit(None).cast("struct<score: double, keep: boolean>").alias(into)).schema)
 
 
 def worth_keeping(docs: DataFrame, labels: DataFrame | None = None, **options) -> DataFrame:

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from seekframe.llm import bytehash
-from seekframe.llm.tables import unused_name
+from seekframe.llm.tables import lean, unused_name
 
 PLACE_BITS = 24
 FILTER_BITS = 27
@@ -227,7 +227,7 @@ def repeated_grams(texts: DataFrame, length: int) -> tuple[np.ndarray, int, np.n
         grams = grams.astype(np.uint64) | np.uint64(table.column("bucket")[0].as_py() << 30)
         return pa.table({"slot": filter_slot(grams), "times": times, "hot": pa.array(grams.view(np.int64), mask=all_times < often)})
 
-    found = texts.mapInArrow(send, "bucket bigint, grams binary, told binary, times binary").groupBy("bucket").applyInArrow(repeated, "slot bigint, times bigint, hot bigint")
+    found = texts.mapInArrow(lean(send), "bucket bigint, grams binary, told binary, times binary").groupBy("bucket").applyInArrow(repeated, "slot bigint, times bigint, hot bigint")
     parts = found.groupBy(F.shiftright("slot", 15).alias("part")).agg(
         F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"), F.sum("times").alias("times"), F.collect_list("hot").alias("hot"))
     bitmap, times, hot = np.zeros((1 << FILTER_BITS - 15, 1 << 12), np.uint8), 0, []
@@ -328,7 +328,7 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         columns = zip(*out) if out else [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, [table.schema.field("doc").type.value_type, pa.int64(), pa.int64(), pa.int64()])], names=span.names)
 
-    return texts.mapInArrow(send, row).groupBy("bucket").applyInArrow(compare, span)
+    return texts.mapInArrow(lean(send), row).groupBy("bucket").applyInArrow(compare, span)
 
 
 def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = 100, into: str = "kept") -> DataFrame:
@@ -361,7 +361,7 @@ def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             out = [cut_text(x.as_py() or b"", s.as_py() or ()) for x, s in zip(column, batch.column(batch.num_columns - 1))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(out, arrow)], schema.names)
 
-    return both.mapInArrow(cut, schema)
+    return both.mapInArrow(lean(cut), schema)
 
 
 def cut_text(data: bytes, spans: list[dict]) -> dict:

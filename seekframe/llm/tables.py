@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seekframe.sources import storage
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -24,6 +30,23 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lean(work: Callable) -> Callable:
+    """``work`` on Arrow batches, after which the worker gives back the memory
+    it keeps for reuse.  Workers stay for later tasks, and idle ones would hold it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send fewer rows of text to a worker at a time, unless the session already says how many."""
+    if spark.conf.get(BATCH_ROWS) == "10000":  # Spark's own number
+        spark.conf.set(BATCH_ROWS, "4000")
+
+
 def unused_name(df: DataFrame, base: str) -> str:
     """A column name that ``df`` does not have yet (names compare without case)."""
     taken = {c.lower() for c in df.columns}

@@ -30,7 +30,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from seekframe.llm.pieces import PieceEncoder, slices
-from seekframe.llm.tables import saved, shared_file
+from seekframe.llm.tables import bound_batches, lean, saved, shared_file
 from seekframe.sources import storage
 
 MAGIC = b"IDBLOCKS"
@@ -167,6 +167,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, key:
     A task that runs again writes a file of another name, and only files named
     in the returned table count, so lost executors leave no gap or repeat.
     """
+    bound_batches(docs.sparkSession)
     docs.sparkSession.sparkContext.addFile(tokenizer_file)
     name = tokenizer_file.rstrip("/").rpartition("/")[2]
     ordered = (
@@ -201,7 +202,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, key:
             yield pa.RecordBatch.from_pylist([{"file": file, "documents": documents, "ids": writer.total, "first_key": first, "bits": bits}], pa.schema(
                 [("file", pa.string()), ("documents", pa.int64()), ("ids", pa.int64()), ("first_key", pa.int64()), ("bits", pa.int32())]))
 
-    files = saved(ordered.mapInArrow(write, FILES), "token_files")
+    files = saved(ordered.mapInArrow(lean(write), FILES), "token_files")
     before = Window.orderBy("first_key").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
     return files.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
 

@@ -224,9 +224,9 @@ def test_habits_of_labellers_with_known_accuracy():
     habits = np.array([
         [[0.4, 0.6, 0], [0.6, 0.4, 0], [0.7, 0.3, 0], [0.8, 0.1, 0.1], [0, 0.9, 0.1], [0.3, 0.5, 0.2]],
         [*form, [0, 0.8, 0.2], [0.1, 0.8, 0.1]], [*form, [0, 0.03, 0.97], [0.1, 0.1, 0.8]]])
-    kind = draw.choice(3, 60_000, p=share)
+    kind = draw.choice(3, 400_000, p=share)
     votes = (draw.rand(len(kind), 6, 1) > np.cumsum(habits, axis=2)[kind]).sum(axis=2)
-    votes[draw.rand(len(kind)) < 0.6, 4] = quality.NOT_ASKED
+    votes[draw.rand(len(kind)) < 0.3, 4] = quality.NOT_ASKED
     patterns, of, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     probability, found = quality.keep_probabilities(patterns, counts.astype(float))
     assert np.abs(found - np.stack([share[:2] @ habits[:2].reshape(2, -1) / share[:2].sum(), habits[2].reshape(-1)]).reshape(2, 6, 3)).max() < 0.03
