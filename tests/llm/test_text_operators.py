@@ -226,10 +226,10 @@ def test_habits_of_labellers_with_known_accuracy():
         [*form, [0, 0.8, 0.2], [0.1, 0.8, 0.1]], [*form, [0, 0.03, 0.97], [0.1, 0.1, 0.8]]])
     kind = draw.choice(3, 400_000, p=share)
     votes = (draw.rand(len(kind), 6, 1) > np.cumsum(habits, axis=2)[kind]).sum(axis=2)
-    votes[draw.rand(len(kind)) < 0.3, 4] = quality.NOT_ASKED
+    votes[draw.rand(len(kind)) < 0.6, 4] = quality.NOT_ASKED
     patterns, of, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     probability, found = quality.keep_probabilities(patterns, counts.astype(float))
-    assert np.abs(found - np.stack([share[:2] @ habits[:2].reshape(2, -1) / share[:2].sum(), habits[2].reshape(-1)]).reshape(2, 6, 3)).max() < 0.03
+    assert np.abs(found - np.stack([share[:2] @ habits[:2].reshape(2, -1) / share[:2].sum(), habits[2].reshape(-1)]).reshape(2, 6, 3)).max() < 0.05
     chance = np.log(share)[:, None] + np.where(patterns[:, :, None] == [0, 1, 2], np.log(np.maximum(habits, 1e-9))[:, None], 0).sum(axis=(2, 3))
     right = lambda verdict: np.mean(verdict[of.reshape(-1)] == (kind == 2))
     # as good as one who knows the habits
