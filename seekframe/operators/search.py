@@ -81,7 +81,7 @@ def top(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return page(df, order, 1, k)
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Rank every row of ``df`` in ``order`` (1, 2, ...) without a single-task window.
 
     Rows are range-partitioned on the order, sorted inside each partition and
@@ -89,6 +89,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank", partiti
     partition gives the rank offset of the next one; that table has one row per
     partition.  Range boundaries come from a sample and may differ each time
     they are computed, so the numbered rows are stored before they are counted.
+    ``kind`` is the rank's type; tables beyond two billion rows need ``bigint``.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -105,7 +106,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank", partiti
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
     out = numbered.join(F.broadcast(offsets), on="_part", how="inner")
-    return out.withColumn(name, (F.col("_off") + F.col("_row") + 1).cast("int")).drop("_mid", "_part", "_row", "_off")
+    return out.withColumn(name, (F.col("_off") + F.col("_row") + 1).cast(kind)).drop("_mid", "_part", "_row", "_off")
 
 
 def count_matches(matches: DataFrame, name: str = "matches") -> DataFrame:

@@ -65,16 +65,27 @@ class CursorLog:
         self._latest[index_name] = (int(row["last_id"]), row["saved_at"])
         return int(row["last_id"])
 
+    def _next_time(self, index_name: str) -> dt.datetime:
+        """Now, or just after the index's latest save if that is later."""
+        if index_name not in self._latest:
+            self.current(index_name)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        if index_name in self._latest:
+            now = max(now, self._latest[index_name][1] + dt.timedelta(microseconds=1))
+        return now
+
     def save(self, index_name: str, last_id: int) -> None:
         """Append a save that is strictly later than every earlier one."""
-        if index_name in self._latest:
-            prev_at = self._latest[index_name][1]
-        else:
-            row = self._current_row(index_name)
-            prev_at = None if row is None else row["saved_at"]
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if prev_at is not None and prev_at >= now:
-            now = prev_at + dt.timedelta(microseconds=1)
+        now = self._next_time(index_name)
         row = self.spark.createDataFrame([(index_name, int(last_id), now)], INDEX_CURSORS)
         row.coalesce(1).write.mode("append").parquet(self.root)
         self._latest[index_name] = (int(last_id), now)
+
+    def save_in_order(self, index_name: str, saves: DataFrame, last_id: int, count: int) -> None:
+        """Append ``count`` saves at once: ``place`` from 0 and ``last_id``, each
+        a microsecond after the one before; the last one is ``last_id``."""
+        now = self._next_time(index_name)
+        after = F.make_dt_interval(secs=(F.col("place") / 1_000_000).cast("decimal(18,6)"))
+        rows = saves.select(F.lit(index_name).alias("index_name"), F.col("last_id").cast("bigint").alias("last_id"), (F.lit(str(now)).cast("timestamp_ntz") + after).alias("saved_at"))
+        rows.write.mode("append").parquet(self.root)
+        self._latest[index_name] = (int(last_id), now + dt.timedelta(microseconds=count - 1))
