@@ -8,11 +8,13 @@ builder does and turns them into one ``Column`` predicate and a lazy result:
   and AND their calls; negative filters and different fields are ANDed; no
   filter matches everything;
 * soft-deleted rows are hidden unless :meth:`with_deleted_rows` is called;
+* query terms match as they are written; :meth:`SearchQuery.stemmed` also finds
+  other forms of a word, except in fields without stemming;
 * the geo filter keeps one circle per field (the last call wins), and so
   does the sort.
 
 Use :func:`search` for a page with its total, :func:`count` and :func:`ids`
-for counts and ids, and :func:`matches` to hand the matching rows to an
+for counts and ids, :func:`explain` for the parts of scores, and :func:`matches` to hand the matching rows to an
 :class:`seekframe.operators.aggregate.Aggregation`.
 """
 
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from seekframe.functions import filters as fl
 from seekframe.functions import geo
+from seekframe.functions import stem as st
 from seekframe.functions import text as tx
 from seekframe.operators import rank as rk
 from seekframe.operators import search as sr
@@ -49,6 +52,13 @@ class SearchQuery:
     _return: list[str] | None = None
     _scores: bool = False
     _stop_words: bool = True
+    _slop: int | None = None
+    _in_order: bool = False
+    _stem: bool = False
+    _language: str | None = None
+    # Fields to mark or shorten on a page, with the arguments of the text function.
+    _marked: dict[str, dict] = field(default_factory=dict)
+    _shortened: dict[str, dict] = field(default_factory=dict)
 
     # -- numeric ---------------------------------------------------------
     def _num(self, f: str, cond: Column) -> SearchQuery:
@@ -205,7 +215,44 @@ class SearchQuery:
         self._stop_words = False
         return self
 
+    def slop(self, words: int) -> SearchQuery:
+        """All terms in one field, with at most so many other words among them."""
+        if words < 0:
+            raise ValueError("slop must not be negative")
+        self._slop = words
+        return self
+
+    def in_order(self) -> SearchQuery:
+        """All terms in one field, in the order of the query."""
+        self._in_order = True
+        return self
+
+    def stemmed(self, language: str | None = None) -> SearchQuery:
+        """Words also match by their stem, a document's in its own language and
+        the query's in ``language`` (the index's by default)."""
+        self._stem, self._language = True, language
+        return self
+
+    def verbatim(self) -> SearchQuery:
+        """Words match as they are written."""
+        self._stem = False
+        return self
+
     # -- options -------------------------------------------------------------
+    def highlight(self, *fields: str, open_tag: str = "<b>", close_tag: str = "</b>") -> SearchQuery:
+        """Mark the query's terms in these fields of the page (all text fields by default)."""
+        for f in fields or self.text_fields():
+            check_field(self.spec, f, [TEXT])
+            self._marked[f] = {"open_tag": open_tag, "close_tag": close_tag}
+        return self
+
+    def summarize(self, *fields: str, words: int = 20, fragments: int = 3, separator: str = "... ") -> SearchQuery:
+        """Shorten these fields of the page to their parts with most terms (all text fields by default)."""
+        for f in fields or self.text_fields():
+            check_field(self.spec, f, [TEXT])
+            self._shortened[f] = {"block": words, "fragments": fragments, "separator": separator}
+        return self
+
     def in_keys(self, *keys) -> SearchQuery:
         self._keys = list(keys)
         return self
@@ -250,8 +297,13 @@ class SearchQuery:
                 anded.append(item)
         parts = [tx.any_of(conds) for conds in self._numeric.values()]
         parts += anded + list(self._geo.values())
-        if self._terms:
+        if self._terms and not self._stem:
             parts.append(tx.match_terms([tx.spaced(f) for f in self.text_fields()], self.terms()))
+        if self.terms() and (self._slop is not None or self._in_order):
+            # only rows whose field holds all terms are split into tokens
+            parts.append(tx.any_of(
+                F.coalesce(tx.all_of(tx.has_token(tx.spaced(f), t) for t in self.terms()) & tx.within_slop(tx.tokens(f), self.terms(), self._slop, self._in_order), F.lit(False))
+                for f in self.text_fields()))
         if self._keys is not None:
             parts.append(F.col(self.spec.key).isin(self._keys))
         if self.spec.soft_delete and self.spec.soft_delete_indexed:
@@ -266,15 +318,40 @@ class SearchQuery:
         return sr.order_by(None, False, self.spec.key)
 
 
+def _stem_matches(rows: DataFrame, q: SearchQuery) -> DataFrame:
+    """Rows that hold, for every term, the term itself or a word of its stem.
+
+    The stemmer sees each distinct word once; only words that match a term are
+    joined back, so the join stays small unless the query's words are common."""
+    spec, terms = q.spec, q.terms()
+    if not terms:
+        return rows.where(F.lit(False))
+    default = F.lit(spec.language or "en")
+    language = F.coalesce(F.nullif(F.lower(F.trim(F.col(spec.language_field))), F.lit("")), default) if spec.language_field else default
+    stems = [st.stem_for(q._language or spec.language or "en", t) for t in terms]
+    fields = F.array(*(F.struct(F.lit(spec.field(f).nostem).alias("plain"), F.array_union(tx.tokens(f), st.words(tx.tokens(f))).alias("words")) for f in q.text_fields()))
+    held = rows.select(F.col(spec.key).alias("key"), language.alias("language"), F.explode(fields).alias("of")).select("key", "language", "of.plain", F.explode("of.words").alias("word"))
+    vocabulary = held.select("language", "plain", "word").distinct().withColumn("stem", st.stem_column("word", "language"))
+    found = [F.when((F.col("word") == t) | (~F.col("plain") & (F.col("stem") == s)), F.lit(i)) for i, (t, s) in enumerate(zip(terms, stems))]
+    wanted = vocabulary.select("language", "plain", "word", F.explode(F.array_compact(F.array(*found))).alias("term"))
+    keys = held.join(wanted, ["language", "plain", "word"]).groupBy("key").agg(F.count_distinct("term").alias("terms")).where(F.col("terms") == len(terms))
+    return rows.join(keys.select(F.col("key").alias(spec.key)), spec.key, "left_semi")
+
+
+def _corpus_stats(table: DataFrame, q: SearchQuery) -> Column:
+    visible = table.where(fl.visible(q.spec.soft_delete) if q.spec.soft_delete else F.lit(True))
+    return rk.corpus_stats(visible, [tx.spaced(f) for f in q.text_fields()], q.terms())
+
+
 def matches(table: DataFrame, q: SearchQuery) -> DataFrame:
     """Rows of ``table`` that match ``q`` (with a ``score`` when asked)."""
+    if q._stem and (q._slop is not None or q._in_order):
+        raise ValueError("distance and order are those of words as written; use verbatim()")
     out = table.where(q.predicate(table))
+    if q._stem and q._terms:
+        out = _stem_matches(out, q)
     if q._scores and q.terms():
-        stats = rk.corpus_stats(
-            table.where(fl.visible(q.spec.soft_delete) if q.spec.soft_delete else F.lit(True)),
-            [tx.spaced(f) for f in q.text_fields()],
-            q.terms(),
-        )
+        stats = _corpus_stats(table, q)
         toks = {f: tx.tokens(f) for f in q.text_fields()}
         doc = F.coalesce(F.col(q.spec.score_field), F.lit(q.spec.score)) if q.spec.score_field else F.lit(q.spec.score)
         out = out.withColumn("score", rk.tfidf(toks, q.terms(), stats, q.spec.weights(), doc))
@@ -286,12 +363,22 @@ def search(table: DataFrame, q: SearchQuery, page: int | None = 1, size: int | N
     m = matches(table, q)
     score = "score" if "score" in m.columns else None
     pg = sr.page(m, q.order(m, score), page, size)
+    for f, options in q._shortened.items():
+        pg = pg.withColumn(f, tx.summarize(f, q.terms(), **options))
+    for f, options in q._marked.items():
+        pg = pg.withColumn(f, tx.highlight(f, q.terms(), **options))
     if q._return is not None:
         keep = [q.spec.key, *[c for c in q._return if c != q.spec.key], "rank"] + (["score"] if score else [])
         pg = pg.select(*keep)
     return sr.with_total(pg, m)
 
 
+def explain(table: DataFrame, q: SearchQuery) -> DataFrame:
+    """Why matches score as they do: a row for each match, term and field that
+    holds it, whose parts add up to the score before the document's own factor."""
+    return rk.explain(matches(table, q), q.spec.key, {f: tx.tokens(f) for f in q.text_fields()}, q.terms(), _corpus_stats(table, q), q.spec.weights())
+
+
 def count(table: DataFrame, q: SearchQuery) -> DataFrame:
     return sr.count_matches(matches(table, q))
 
