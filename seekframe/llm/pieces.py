@@ -101,7 +101,7 @@ class PieceEncoder:
     def encode(self, column: pa.Array) -> pa.Array:
         """A list of ids for each text; a null text is empty."""
         ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for block in bytehash.text_blocks(column, 1 << 20):
+        for block in bytehash.text_blocks(column, 1 << 21):
             self.blocks += 1
             words = word_ranges(block, self.cut_plain, self.fold)
             places = self.places(block, words)
@@ -111,7 +111,7 @@ class PieceEncoder:
         return pa.LargeListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes))), pa.array(np.concatenate(ids)))
 
 
-def slices(batch: pa.RecordBatch, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose texts (the second column) hold about ``max_bytes``; texts stay whole."""
     ends = np.cumsum(np.asarray(pc.binary_length(batch.column(1)).fill_null(0)), dtype=np.int64)
     row = 0
