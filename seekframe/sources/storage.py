@@ -88,12 +88,15 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version:06d}"
 
 
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Path of the version after all that exist at ``root``, finished or not."""
+    taken = [int(m.group(1)) for m in (_VERSION_RE.match(n) for n in FileSystem(spark).children(root)) if m]
+    return version_path(root, (max(taken) + 1) if taken else 1)
+
+
 def publish_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of the table at ``root``; return its path."""
-    spark = df.sparkSession
-    fs = FileSystem(spark)
-    taken = [int(m.group(1)) for m in (_VERSION_RE.match(n) for n in fs.children(root)) if m]
-    path = version_path(root, (max(taken) + 1) if taken else 1)
+    path = next_version_path(df.sparkSession, root)
     df.write.mode("errorifexists").parquet(path)
     return path
 
