@@ -63,30 +63,39 @@ class PieceEncoder:
         """Ids of each piece as 32-bit integers."""
         raise NotImplementedError
 
+    def encode_list(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each piece, and all ids in order."""
+        ids = self.encode_pieces(pieces)
+        return np.array([len(x) for x in ids], np.int32) // 4, np.frombuffer(b"".join(ids), np.int32)
+
     def places(self, block: bytehash.Texts, words: bytehash.Words) -> np.ndarray:
         """Where each word is in memory, once all are there."""
-        hashes, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
+        met = pa.array(words.hash).dictionary_encode()  # distinct words as first met
+        of_word, hashes = np.asarray(met.indices), np.asarray(met.dictionary)
+        order = np.argsort(hashes)
+        hashes, first = hashes[order], np.flatnonzero(np.diff(np.maximum.accumulate(of_word), prepend=-1))[order]
         at = np.searchsorted(self.known, hashes)
         new = np.ones(len(hashes), bool)
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != hashes[inside]
         if new.any():
             data = block.data.tobytes()
-            ids = self.encode_pieces([data[a:b].decode() for a, b in zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())])
-            self.learn(hashes[new], ids)
+            size, ids = self.encode_list([data[a:b].decode() for a, b in zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())])
+            self.learn(hashes[new], size, ids)
             at = np.searchsorted(self.known, hashes)
         self.used[at] = self.blocks
-        return at[inverse]
+        places = np.empty_like(at)
+        places[order] = at
+        return places[of_word]
 
-    def learn(self, hashes: np.ndarray, ids: list[bytes]) -> None:
+    def learn(self, hashes: np.ndarray, size: np.ndarray, ids: np.ndarray) -> None:
         if len(self.known) + len(hashes) > self.REMEMBERED and len(self.known):
             kept = np.sort(np.argsort(-self.used, kind="stable")[: self.REMEMBERED // 2])
             self.pool = self.gather(kept)
             self.known, self.size, self.used = (x[kept] for x in (self.known, self.size, self.used))
             self.begin = (np.cumsum(self.size) - self.size).astype(np.int32)
-        size = np.array([len(x) for x in ids], np.int32) // 4
         begin = (len(self.pool) + np.cumsum(size) - size).astype(np.int32)
-        self.pool = np.concatenate([self.pool, np.frombuffer(b"".join(ids), np.int32)])
+        self.pool = np.concatenate([self.pool, ids])
         self.known = np.concatenate([self.known, hashes])
         order = np.argsort(self.known, kind="stable")
         self.known = self.known[order]

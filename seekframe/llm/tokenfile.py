@@ -34,6 +34,8 @@ from seekframe.llm.tables import bound_batches, lean, saved, shared_file
 from seekframe.sources import storage
 
 MAGIC = b"IDBLOCKS"
+#: Stands between pieces that are encoded as one text, this many at a time.
+MARK, RUN = " \x01 ", 100
 TRAILER = struct.Struct("<QQQQII8s")
 
 
@@ -134,6 +136,8 @@ class LibraryEncoder(PieceEncoder):
         self.by_piece = self.ids("a b\nc") == [i for x in "abc" for i in self.ids(x)]
         self.fold = self.ids("The (DOG)") == self.ids("the (dog)")
         self.cut_plain = all(self.ids(x) == [i for part in re.findall("[A-Za-z]+|[^A-Za-z]+", x) for i in self.ids(part)] for x in ("a,B)", "the1st", "x=y_z.", "(ab)12-cd;"))
+        mark = self.ids(MARK)
+        self.mark = mark[0] if len(mark) == 1 and mark != self.ids("\x02") and self.ids(f"a{MARK}b") == self.ids("a") + mark + self.ids("b") else None
         self.top = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
 
     def ids(self, text: str) -> list[int]:
@@ -142,6 +146,16 @@ class LibraryEncoder(PieceEncoder):
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         return [array("i", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    def encode_list(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Many pieces go to the library as one text, with a mark after each."""
+        if self.mark is not None:
+            runs = [MARK.join([*pieces[i : i + RUN], ""]) for i in range(0, len(pieces), RUN)]
+            ids = np.frombuffer(b"".join(self.encode_pieces(runs)), np.int32)
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) == len(pieces):  # else a piece holds the mark itself
+                return np.diff(ends, prepend=-1).astype(np.int32) - 1, np.delete(ids, ends)
+        return super().encode_list(pieces)
+
     def encode(self, column: pa.Array) -> pa.Array:
         if self.by_piece:
             return super().encode(column)
