@@ -57,6 +57,13 @@ def distance_m(lon_a: Column | str, lat_a: Column | str, lon_b: Column | str, la
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
 
 
+def straight_m(ground_m: Column) -> Column:
+    """The straight line between two points that are so far apart over the ground."""
+    # least() skips a NULL
+    angle = F.when(ground_m.isNotNull(), F.least(ground_m / (2 * EARTH_RADIUS_M), F.lit(math.pi / 2)))
+    return F.lit(2 * EARTH_RADIUS_M) * F.sin(angle)
+
+
 def position(lon: Column | str, lat: Column | str) -> list[Column]:
     """The point's x, y and z in metres from the Earth's centre.
 

@@ -43,7 +43,8 @@ def _queries(requests: DataFrame) -> DataFrame:
 
 
 def _held_words(docs: DataFrame, queries: DataFrame) -> DataFrame:
-    """``(word, member_id)`` for every word or prefix of the queries that a document holds.
+    """``(word, member_id)`` for every word or prefix of the queries that a document holds,
+    and with the empty word the document's place ``x, y, z``.
 
     Prefixes are marked with a trailing space, which no token has.  They are
     looked up among the distinct tokens, cut to the lengths in use."""
@@ -55,7 +56,7 @@ def _held_words(docs: DataFrame, queries: DataFrame) -> DataFrame:
     return (
         tokens.withColumnRenamed("term", "word")
         .unionByName(tokens.join(starts, "term").select("word", MEMBER_KEY).distinct())
-        .unionByName(docs.select(F.lit("").alias("word"), MEMBER_KEY))
+        .unionByName(docs.select(F.lit("").alias("word"), MEMBER_KEY, *[c.alias(n) for n, c in zip("xyz", geo.position("geo.lon", "geo.lat"))]), allowMissingColumns=True)
     )
 
 
@@ -68,22 +69,12 @@ def search_members(docs: DataFrame, requests: DataFrame, k: int = PAGE_SIZE) ->
     requests = _queries(requests)
     mark = F.when(F.col("mode") == "prefix", F.transform("words", lambda w: F.concat(w, F.lit(" ")))).otherwise(F.col("words"))
     queries = requests.drop("request_id").dropDuplicates(["qkey"]).withColumn("words", mark)
-    anywhere = F.col("radius_km").isNull()
-    place_only = ~anywhere & (F.col("words") == F.array(F.lit("")))
-    points = docs.select(MEMBER_KEY, F.col("geo.lon").alias("lon"), F.col("geo.lat").alias("lat"))
-    circles = queries.select("qkey", "words", "near_lon", "near_lat", "radius_km", (F.col("radius_km") * 1000).alias("radius_m"))
-
-    by_place = nearby.within_circles(points, circles.where(place_only)).select("qkey", MEMBER_KEY)
-    worded = queries.where(~place_only)
-    by_words = conjunction.holding_all(worded, _held_words(docs, worded), MEMBER_KEY)
-    free = by_words.join(queries.where(anywhere).select("qkey"), "qkey", "left_semi")
-    measured = (
-        by_words.join(circles.where(~anywhere & ~place_only), "qkey")
-        .join(points, MEMBER_KEY)
-        .where(geo.distance_m("lon", "lat", "near_lon", "near_lat") <= F.col("radius_m"))
-        .select("qkey", MEMBER_KEY)
+    centre = dict(zip(("cx", "cy", "cz"), geo.position("near_lon", "near_lat")))
+    circles = queries.where(F.col("radius_km").isNull() | (F.col("radius_km") >= 0)).select(
+        "qkey", "words", *[c.alias(n) for n, c in centre.items()], geo.straight_m(F.col("radius_km") * 1000).alias("reach")
     )
-    pages = conjunction.first_and_total(by_place.unionByName(free).unionByName(measured), MEMBER_KEY, k)
+    held = write_once(_held_words(docs, queries), "member_words")
+    pages = conjunction.ranked(conjunction.holding_all(circles, held, MEMBER_KEY, k), MEMBER_KEY)
     return requests.select("request_id", "qkey").join(pages, "qkey").select("request_id", "rank", MEMBER_KEY, "total")
 
 

@@ -11,7 +11,7 @@ from comparing import duck_for, rows_of_duck, rows_of_spark
 from pyspark.sql import functions as F
 from seekframe.functions import text as tx
 from seekframe.functions.stem import stem
-from seekframe.operators import nearby
+from seekframe.operators import conjunction, nearby
 from seekframe.plans import listing_index as li
 from seekframe.plans import listing_ranking as lr
 from seekframe.plans import member_search as ms
@@ -151,3 +151,22 @@ def test_summary_of_a_long_text(spark):
     df = spark.createDataFrame([(text,), ("",), (None,)], "t string")
     got = [r[0] for r in df.select(tx.summarize("t", ["tor"])).collect()]
     assert got == [py_summary(text, ["tor"]), "", None]
+
+
+def test_queries_over_many_blocks_give_only_their_first_matches(spark, monkeypatch):
+    monkeypatch.setattr(conjunction, "BLOCK_POSTINGS", 400)
+    monkeypatch.setattr(conjunction, "BLOCK_QUERIES", 5)
+    rnd = random.Random(8)
+    held = {i: {w: rnd.choice([0.5, 1.0]) for w in "abcdefgh" if rnd.random() < (0.9 if w < "c" else 0.3)} for i in range(500)}
+    asked = [("a",), ("b", "a"), ("c", "d"), ("c", "d", "e", "f", "g", "h"), ("a", "zz"), ("h", "a", "b"), ("d",), ("g", "c"), (), ("e", "b")]
+    queries = spark.createDataFrame(list(enumerate(map(list, asked))), "qkey long, words array<string>")
+    postings = spark.createDataFrame([(w, i, x) for i, ws in held.items() for w, x in ws.items()], "word string, id long, weight double")
+    for frame, weight in ((postings, lambda x: x), (postings.drop("weight"), lambda x: 0.0)):
+        want = []
+        for q, words in enumerate(asked):
+            docs = [(-sum(weight(ws[w]) for w in words), i) for i, ws in held.items() if words and all(w in ws for w in words)]
+            want += [(q, r, i, -s, len(docs)) for r, (s, i) in enumerate(sorted(docs)[:7], 1)]
+        found = conjunction.holding_all(queries, frame, "id", 7)
+        assert sorted(map(tuple, conjunction.ranked(found, "id").collect())) == want
+    # what leaves the tasks is bounded by queries and blocks, not by the matches
+    assert max(len(r["first"]) for r in found.collect()) == 7
