@@ -9,20 +9,19 @@ Documents are points in the metric space of Jaccard distance.  The join
    Two linked documents differ in a bounded share of their shingles, so they
    must share one among that many of their rarest: replicating a document to
    the regions of those few shingles loses no link;
-3. splits a region that is too large for a task.  Each member is described by
-   its difference from the pivot.  By the triangle inequality two members near
-   enough to the pivot are linked through it, and any other linked pair shares
-   one of the rarest elements of those differences; these form the next
-   regions, recursively;
-4. drops members that cannot link to any other of their region: the parities
+3. drops members that cannot link to any other of their region: the parities
    of shingle counts, one or two bits a shingle, differ in no more places than
-   the sets do;
-5. gathers the members left that such possible links connect, over all regions,
-   where they fit one task: near copies meet in many regions, and each set is
-   then sent once;
-6. compares the rest by their differences from the pivot and returns a spanning
+   the sets do.  Possible links part a region into clusters;
+4. gathers the members left that possible links connect, over all regions:
+   near copies meet in many regions, and each set is then sent once.  Long
+   chains of them stay apart by region;
+5. compares them by their differences from a pivot and returns a spanning
    forest of the links, never all pairs.
 
+What is too large for a task, in steps 3 and 5, is dealt into blocks, and each
+pair of blocks is a task.  So memory is bounded, and the work for a very large
+group of similar texts is spread.
+
 Shingles are compared by 64-bit hashes.
 """
 
@@ -45,10 +44,15 @@ SEPARATOR = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 CELL_BITS = 18
 #: Parities kept of each document at least; of longer ones one or two for each shingle.
 PARITIES = 256
-#: Members that one task compares at once.
+#: Members that one task compares at once, by their parities and by their shingles.
+POSSIBLE_MEMBERS = 40_000
 REGION_MEMBERS = 10_000
 #: Shingles that one task compares at once; it needs about 60 bytes for each, or 100 MB.
 REGION_SHINGLES = 1_600_000
+#: Parities take less than a hundredth of that memory.
+PARITY_SHARE = 32
+#: Connected members are compared together up to so many times what a task takes, beyond it by region.
+CHAIN = 8
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -124,14 +128,18 @@ def possible_members(table: pa.Table, percent: int) -> pa.Table:
     size = np.asarray(table.column("n"))
     held = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("parities")]
     words, group = np.array([len(x) for x in held]), np.arange(len(size))
+    by_size = np.argsort(size, kind="stable")
     for level in np.unique(words).tolist():
-        at = np.flatnonzero(words >= level)
+        at = by_size[words[by_size] >= level]
         # halves of a larger table, added up, are the smaller table
         bits = np.stack([np.bitwise_xor.reduce(held[i].reshape(-1, level), axis=0) for i in at.tolist()])
+        # linked sets are of similar size
+        first = np.searchsorted(100 * size[at], percent * size[at], "left")
+        last = np.searchsorted(percent * size[at], 100 * size[at], "right")
         for place in np.flatnonzero(words[at] == level).tolist():
-            i = at[place]
-            apart = np.maximum(np.bitwise_count(bits ^ bits[place]).sum(axis=1, dtype=np.int64), np.abs(size[at] - size[i]))
-            connect(group, at[apart * (100 + percent) <= (100 - percent) * (size[at] + size[i])])
+            near = slice(first[place], last[place])
+            apart = np.bitwise_count(bits[near] ^ bits[place]).sum(axis=1, dtype=np.int64)
+            connect(group, at[near][apart * (100 + percent) <= (100 - percent) * (size[at[near]] + size[at[place]])])
     near = table.column("doc").take(pa.array(group))
     return table.select(["pivot", "doc", "n"]).append_column("near", near).filter(pa.array(np.bincount(group)[group] > 1))
 
@@ -225,45 +233,46 @@ def similar_documents(
     entries = described.join(classes.select("doc"), "doc").select("doc", "n", "common", F.explode("rare").alias("shingle"))
     edge = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
     member = T.StructType([T.StructField("pivot", kind), T.StructField("doc", kind), T.StructField("n", T.LongType()), T.StructField("near", kind)])
-    links = []
-    while True:
-        pivots = entries.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct(-F.col("common"), -F.col("n"), "doc"))["doc"].alias("pivot")).where("members > 1")
-        regions = saved(entries.join(pivots, "shingle").select("pivot", "doc", "n", "common").distinct(), "regions")
-        load = regions.groupBy("pivot").agg(F.sum("n").alias("load"), F.count("*").alias("members"))
-        large = load.where(too_large(region_shingles) & (F.col("members") > 2)).select("pivot")
-        known = regions.join(large, "pivot", "left_anti").join(described.select("doc", "parities"), "doc").select("pivot", "doc", "n", "parities")
-        members = saved(known.groupBy("pivot").applyInArrow(lambda table: possible_members(table, percent), member), "regions")
-        sets = sets_of(texts, members.select("doc").union(regions.join(large, "pivot").select("doc")), width)
-        compared = joined_regions(members, region_shingles).join(sets, "doc").select("pivot", "doc", "shingles")
-        links.append(compared.groupBy("pivot").applyInArrow(lambda table: region_links(table, percent), edge))
-        if large.isEmpty():
-            break
-        parted = saved(part_regions(regions.join(large, "pivot"), sets, counts, percent), "regions")
-        links.append(parted.where("linked").select(F.col("doc").alias("a"), F.col("pivot").alias("b")))
-        entries = parted.select("doc", "n", "common", F.explode("rare").alias("shingle"))
-    found = links[0]
-    for more in links[1:]:
-        found = found.union(more)
-    groups = connected_components(found)
+    pivots = entries.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct(-F.col("common"), -F.col("n"), "doc"))["doc"].alias("pivot")).where("members > 1")
+    regions = saved(entries.join(pivots, "shingle").select("pivot", "doc", "n").distinct(), "regions")
+    known = in_blocks(regions, PARITY_SHARE * region_shingles, POSSIBLE_MEMBERS).join(described.select("doc", "parities"), "doc")
+    members = saved(known.groupBy("pivot", "part").applyInArrow(lambda table: possible_members(table, percent), member), "regions")
+    alike = saved(in_blocks(joined_regions(members, region_shingles), region_shingles, REGION_MEMBERS), "regions")
+    compared = alike.join(sets_of(texts, alike.select("doc"), width), "doc").select("pivot", "part", "doc", "shingles")
+    groups = connected_components(compared.groupBy("pivot", "part").applyInArrow(lambda table: region_links(table, percent), edge))
     of_class = classes.join(groups, F.col("doc") == F.col("node"), "left").select("same", F.coalesce("component", "doc").alias("component"))
     return described.join(of_class, "same", "left").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
 
 
-def too_large(region_shingles: int) -> Column:
-    """Whether a region of so much ``load`` and so many ``members`` is too large for a task."""
-    return (F.col("load") > region_shingles) | (F.col("members") > REGION_MEMBERS)
+def loads(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("pivot").agg(F.sum("n").alias("load"), F.count("*").alias("members"))
+
+
+def in_blocks(rows: DataFrame, shingles: int, members: int) -> DataFrame:
+    """``pivot, part, doc, n``: rows by pivot, in parts that a task can take.
+
+    A pivot with more ``shingles`` or ``members`` is dealt into blocks of half
+    that size, and a part holds two of them: any two rows meet in a part."""
+    share = F.ceil(2 * F.greatest(F.col("load") / shingles, F.col("members") / members))
+    blocks = loads(rows).where((F.col("members") > 2) & (share > 2)).select("pivot", F.least("members", share).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
+    pairs = F.transform(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != own),
+        lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
+    part = F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(pairs)
+    return rows.join(blocks, "pivot", "left").select("pivot", F.explode(part).alias("part"), "doc", "n")
 
 
 def joined_regions(members: DataFrame, region_shingles: int) -> DataFrame:
-    """Members by the possible links that connect them over all regions; where
-    that would be too large for a task, by region as before."""
+    """``pivot, doc, n``: members by the possible links that connect them over
+    all regions; those of long chains by the links within their region."""
     groups = connected_components(members.select("near", "doc")).select(F.col("node").alias("doc"), "component")
     named = members.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    joined = named.select("component", "doc", "n").distinct()
-    large = joined.groupBy("component").agg(F.sum("n").alias("load"), F.count("*").alias("members")).where(too_large(region_shingles)).select("component")
-    return joined.join(large, "component", "left_anti").select(F.col("component").alias("pivot"), "doc").union(
-        named.join(large, "component", "left_semi").select("pivot", "doc"))
+    joined = named.select(F.col("component").alias("pivot"), "doc", "n").distinct()
+    chains = loads(joined).where((F.col("load") > CHAIN * region_shingles) | (F.col("members") > CHAIN * REGION_MEMBERS)).select("pivot")
+    apart = named.join(chains.withColumnRenamed("pivot", "component"), "component", "left_semi")
+    return joined.join(chains, "pivot", "left_anti").union(apart.select(F.col("near").alias("pivot"), "doc", "n").distinct())
 
 
 def sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -287,30 +296,6 @@ def sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.select("doc", "text", slot.alias("slot")).mapInArrow(lean(keep), T.StructType([texts.schema["doc"], T.StructField("shingles", T.BinaryType())]))
 
 
-def part_regions(regions: DataFrame, sets: DataFrame, counts, percent: int) -> DataFrame:
-    """Members of large regions: whether they link to the pivot, and the
-    rarest elements of their difference from it, marked by the region."""
-    schema = T.StructType([*regions.select("pivot", "doc", "n", "common").schema, T.StructField("linked", T.BooleanType()), T.StructField("rare", T.ArrayType(T.LongType()))])
-    pairs = regions.join(sets, "doc").join(sets.select(F.col("doc").alias("pivot"), F.col("shingles").alias("centre")), "pivot")
-    pairs = pairs.select("pivot", "doc", "n", "common", "shingles", "centre", F.xxhash64("pivot").alias("mark"))
-
-    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked, common, rare = [], [], []
-            for own, centre, mark in zip(batch.column(4), batch.column(5), np.asarray(batch.column(6)).view(np.uint64)):
-                own, centre = np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(centre.as_buffer(), np.uint64)
-                apart = np.setxor1d(own, centre, assume_unique=True)
-                both = (len(own) + len(centre) - len(apart)) // 2
-                linked.append(100 * both >= percent * (len(own) + len(centre) - both))
-                # a linked y differs in |x| (1 - s) / s elements at most
-                first = rarest(apart, counts.value, min(len(apart), len(own) * (100 - percent) // percent + 1)) if len(apart) else apart
-                common.append(int(counts.value[cells(first[:1])][0]) if len(first) else 0)
-                rare.append(bytehash.mix(first ^ mark).view(np.int64))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(common, pa.int64()), pa.array(linked, pa.bool_()), pa.array(rare, pa.list_(pa.int64()))], schema.names)
-
-    return pairs.mapInArrow(lean(part), schema)
-
-
 def one_of_each_group(docs: DataFrame, *, key: str = "doc_id", **options) -> DataFrame:
     """Rows of ``docs``, unchanged, whose key is the smallest of their group.
 

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -147,6 +148,16 @@ def test_similar_documents_equal_all_pairs(spark, width, percent, region):
     assert [(r.n_shingles, r.component_id) for r in got] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_large_regions_are_dealt_into_parts_that_fit_and_hold_every_pair(spark):
+    rows = spark.createDataFrame([(p, d, 10) for p, size in ((1, 300), (2, 20)) for d in range(size)], "pivot bigint, doc bigint, n bigint")
+    parts = {}
+    for r in jaccard.in_blocks(rows, 1000, 10_000).collect():
+        parts.setdefault((r.pivot, r.part), []).append(r.doc)
+    assert sum(p == 2 for p, _ in parts) == 1
+    assert max(map(len, parts.values())) < 150  # 100 but for uneven hashes
+    assert len({pair for (p, _), held in parts.items() if p == 1 for pair in itertools.combinations(sorted(held), 2)}) == 300 * 299 // 2
+
+
 def test_components_of_a_path_and_repeated_edges(spark):
     edges = [(i, i + 1) for i in range(20)] + [(3, 2), (7, 7), (30, 31), (31, 30)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
